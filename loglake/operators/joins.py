@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a side only after its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast.  Lookup and allow-list tables
+# sit far below it; anything larger joins by shuffle.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast when the side has at most ``max_rows`` rows.
+
+    The count runs over at most ``max_rows + 1`` rows, so checking a large side
+    stays cheap; a larger side is returned unhinted and AQE picks the join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
