@@ -18,8 +18,8 @@ from loglake.operators.parsing import extract_fields, label_lines
 from loglake.operators.records import parse_json_records, render_log_lines, to_json_records
 from loglake.plans import export, ingest, refresh, tiering
 from loglake.plans.quality import quality_gate_report
-from loglake.plans.storage import write_partitions
-from loglake.schemas import EVENT_COLUMNS, EVENT_FIELDS
+from loglake.plans.storage import append_raw, write_partitions
+from loglake.schemas import EVENT_COLUMNS, EVENT_FIELDS, MART_KEYS, MART_VALUES
 from loglake.session import run_dir
 from loglake.sources.tables import read_raw_table, read_table
 
@@ -43,12 +43,22 @@ def _span(spark: SparkSession, folder: str) -> DataFrame:
 # -- hourly marts ------------------------------------------------------------
 
 
+def _write_mart(spark, name, computed):
+    """Write one mart for the span's hours into a new table and return it as stored."""
+    root = run_dir(spark, name)
+    result = refresh.write_marts(spark, {name: computed}, root, refresh.interval_hours(spark, SPAN_START, SPAN_END))
+    if result.failed:
+        raise RuntimeError(f"mart write failed: {result.failed}")
+    columns = [*MART_KEYS[name], *MART_VALUES[name]]
+    return spark.read.parquet(f"{root}/{name}").select(*columns)
+
+
 def hourly_device_stats(spark, folder):
-    return marts.hourly_device_stats(_span(spark, folder))
+    return _write_mart(spark, "hourly_device_stats", marts.hourly_device_stats(_span(spark, folder)))
 
 
 def threat_candidates(spark, folder):
-    return marts.threat_candidates(_span(spark, folder), 1)
+    return _write_mart(spark, "threat_candidates", marts.threat_candidates(_span(spark, folder), 1))
 
 
 def threat_candidates_min10(spark, folder):
@@ -56,7 +66,8 @@ def threat_candidates_min10(spark, folder):
 
 
 def hourly_device_type_trend(spark, folder):
-    return marts.hourly_device_type_trend(_span(spark, folder), "shipped")
+    computed = marts.hourly_device_type_trend(_span(spark, folder), "shipped")
+    return _write_mart(spark, "hourly_device_type_trend", computed)
 
 
 def hourly_device_type_trend_design(spark, folder):
@@ -68,7 +79,7 @@ def hourly_source_counts(spark, folder):
 
 
 def hourly_top_talkers(spark, folder):
-    return marts.hourly_top_talkers(_span(spark, folder))
+    return _write_mart(spark, "hourly_top_talkers", marts.hourly_top_talkers(_span(spark, folder)))
 
 
 def daily_top_talkers(spark, folder):
@@ -100,11 +111,11 @@ def scan_interval(spark, folder):
 
 
 def rollup_device_stats_daily(spark, folder):
-    return analytics.rollup_device_stats(hourly_device_stats(spark, folder), "day")
+    return analytics.rollup_device_stats(marts.hourly_device_stats(_span(spark, folder)), "day")
 
 
 def rollup_device_stats_monthly(spark, folder):
-    return analytics.rollup_device_stats(hourly_device_stats(spark, folder), "month")
+    return analytics.rollup_device_stats(marts.hourly_device_stats(_span(spark, folder)), "month")
 
 
 def event_type_distribution_hourly(spark, folder):
@@ -393,5 +404,24 @@ def tier_logs(spark, folder):
 
 
 def export_device_stats_relational(spark, folder):
-    mart = hourly_device_stats(spark, folder)
+    mart = marts.hourly_device_stats(_span(spark, folder))
     return export.round_trip(mart, export.private_derby_url("device_stats"), "HOURLY_DEVICE_STATS")
+
+
+# -- raw table loads and synthetic data -------------------------------------
+
+
+def append_raw_idempotent(spark, folder):
+    """Load every raw event twice under one load id; the second load replaces the first."""
+    target = f"{run_dir(spark, 'append_raw_idempotent')}/network_logs"
+    events = _logs(spark, folder).select(*EVENT_COLUMNS)
+    for _ in range(2):
+        append_raw(events.withColumn("load_id", F.lit(7).cast("bigint")), target)
+    return read_raw_table(spark, target).select(*EVENT_COLUMNS)
+
+
+def synthesize_logs(spark, folder):
+    """One million synthetic events from the device master, 100 per second from the span start."""
+    from loglake.sources.synthetic import synthesize_logs as synthesize
+
+    return synthesize(spark, read_table(spark, folder, "device_lookup"), 1_000_000, SPAN_START, 100, 0)
