@@ -158,10 +158,10 @@ def threat_alerts(spark, folder):
     """Alerts for hours and sources with at least 100 threat events, also written to an alert table."""
     alerts = analytics.threat_alerts_from_logs(_span(spark, folder), 100)
     target = run_dir(spark, "threat_alerts")
-    alerts.withColumn("event_date", F.to_date("event_hour")).write.mode("overwrite").partitionBy(
-        "event_date"
-    ).parquet(target)
-    return spark.read.parquet(target).select("event_hour", "src_ip", "threat_events")
+    out = alerts.withColumn("event_date", F.to_date("event_hour"))
+    out.write.mode("overwrite").partitionBy("event_date").parquet(target)
+    # An hour range with no alerts writes no data files; the schema keeps it readable.
+    return spark.read.schema(out.schema).parquet(target).select("event_hour", "src_ip", "threat_events")
 
 
 def hourly_lookup_type_trend(spark, folder):
