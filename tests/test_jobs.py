@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from helpers import assert_same_rows, bag, duckdb_over
+from helpers import assert_same_rows, bag, duckdb_over, norm
 from loglake import queries as q
 from loglake.sql import reference_sql
 
@@ -438,15 +438,11 @@ def test_upsert_device_stats_matches_brute_force_merge(spark, scale):
     """).fetchall()
     want_fixed = bag((h, d, t, n, at) for h, d, t, n, at, fresh in merged if not fresh)
     want_fresh = bag((h, d, t, n) for h, d, t, n, at, fresh in merged if fresh)
+    fresh_keys = {(norm(h), d, t) for h, d, t, n, at, fresh in merged if fresh}
     rows = got.collect()
-    fresh_keys = {(h, d, t) for h, d, t, n, at, fresh in merged if fresh}
-    from helpers import norm
-    got_fixed = bag(r for r in rows if (r[0], r[1], r[2]) not in {k for k in fresh_keys}
-                    and (norm(r[0]), r[1], r[2]) not in {(norm(k[0]), k[1], k[2]) for k in fresh_keys})
-    got_fresh = bag(r[:4] for r in rows
-                    if (norm(r[0]), r[1], r[2]) in {(norm(k[0]), k[1], k[2]) for k in fresh_keys})
-    assert got_fixed == want_fixed
-    assert got_fresh == want_fresh
+    is_fresh = [(norm(r[0]), r[1], r[2]) in fresh_keys for r in rows]
+    assert bag(r for r, f in zip(rows, is_fresh) if not f) == want_fixed
+    assert bag(r[:4] for r, f in zip(rows, is_fresh) if f) == want_fresh
     assert len(rows) == len(merged)
 
 
