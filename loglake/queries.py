@@ -219,6 +219,11 @@ def approx_distinct_sources_hourly(spark, folder):
     return approx.approx_distinct_sources_hourly(_span(spark, folder))
 
 
+def approx_distinct_sources_daily(spark, folder):
+    """Distinct sources per day, merged from the hourly sketches instead of rescanning the rows."""
+    return approx.merge_source_sketches(approx.hourly_source_sketches(_span(spark, folder)))
+
+
 def approx_source_count_quantiles(spark, folder):
     return approx.source_count_quantiles(_span(spark, folder))
 

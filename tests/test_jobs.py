@@ -210,12 +210,9 @@ def test_distinct_sources_within_error(spark, scale):
 
 
 def test_merged_source_sketches_keep_the_bound(spark):
-    from loglake.operators.approx import hourly_source_sketches, merge_source_sketches
-
     folder = data_dir("sf0.01")
-    logs = q._span(spark, folder)
     got = {r["event_date"]: r["distinct_sources_est"] for r in
-           merge_source_sketches(hourly_source_sketches(logs)).collect()}
+           q.approx_distinct_sources_daily(spark, folder).collect()}
     exact = dict(duckdb_over(folder).sql(
         f"SELECT CAST(event_time AS DATE), count(DISTINCT src_ip) FROM network_logs "
         f"WHERE {SPAN} AND src_ip IS NOT NULL GROUP BY 1"
