@@ -262,17 +262,36 @@ def unexpected_event_types(logs: DataFrame, known=KNOWN_EVENT_TYPES) -> DataFram
 
 
 def port_scan_sources(logs: DataFrame, min_ports: int = 50) -> DataFrame:
-    """Sources touching at least ``min_ports`` distinct destination ports within an hour."""
-    rows = logs.where(F.col("src_ip").isNotNull() & F.col("dst_port").isNotNull())
-    return (
-        rows.groupBy(hour_floor("event_time").alias("event_hour"), "src_ip")
-        .agg(
-            F.countDistinct("dst_port").alias("distinct_ports"),
-            F.countDistinct("dst_ip").alias("distinct_targets"),
-            F.count(F.lit(1)).alias("events"),
-        )
+    """Sources touching at least ``min_ports`` distinct destination ports within an hour.
+
+    Ports are counted first: (hour, source, port) has at most 65,536 ports per
+    key, so that shuffle stays small even for a source holding a large share
+    of the rows.  Distinct targets, whose count is unbounded, are then counted
+    only for the few sources that reach the threshold.
+    """
+    rows = logs.where(F.col("src_ip").isNotNull() & F.col("dst_port").isNotNull()).select(
+        hour_floor("event_time").alias("event_hour"), "src_ip", "dst_port", "dst_ip"
+    )
+    per_port = rows.groupBy("event_hour", "src_ip", "dst_port").agg(F.count(F.lit(1)).alias("_n"))
+    scanners = (
+        per_port.groupBy("event_hour", "src_ip")
+        .agg(F.count(F.lit(1)).alias("distinct_ports"), F.sum("_n").alias("events"))
         .where(F.col("distinct_ports") >= min_ports)
     )
+    scanners = scanners.checkpoint()
+    keys = broadcast_if_small(scanners.select("event_hour", "src_ip"))
+    targets = (
+        rows.join(keys, ["event_hour", "src_ip"], "left_semi")
+        .groupBy("event_hour", "src_ip")
+        .agg(F.countDistinct("dst_ip").alias("distinct_targets"))
+    )
+    return scanners.join(targets, ["event_hour", "src_ip"], "left").select(
+        "event_hour",
+        "src_ip",
+        "distinct_ports",
+        F.coalesce("distinct_targets", F.lit(0)).cast("bigint").alias("distinct_targets"),
+        F.col("events").cast("bigint").alias("events"),
+    )
 
 
 def device_silence_hours(logs: DataFrame, lookup: DataFrame, start: str, end: str) -> DataFrame:
