@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loglake.functions.time import ntz
 from loglake.operators import analytics, approx, marts
 from loglake.operators.parsing import extract_fields, label_lines
+from loglake.operators.partitioning import spread_rows
 from loglake.operators.records import parse_json_records, render_log_lines, to_json_records
 from loglake.plans import export, ingest, refresh, tiering
 from loglake.plans.quality import quality_gate_report
@@ -251,22 +252,22 @@ def to_json_records_query(spark, folder):
 
 
 def extract_log_fields(spark, folder):
-    lines = read_table(spark, folder, "log_lines").select("value")
+    lines = spread_rows(read_table(spark, folder, "log_lines").select("value"))
     return extract_fields(lines, "value", "shipped").select("value", *EVENT_FIELDS, "matched")
 
 
 def extract_log_fields_design(spark, folder):
-    lines = read_table(spark, folder, "log_lines").select("value")
+    lines = spread_rows(read_table(spark, folder, "log_lines").select("value"))
     return extract_fields(lines, "value", "design").select("value", *EVENT_FIELDS, "matched")
 
 
 def label_line_outcomes(spark, folder):
-    lines = read_table(spark, folder, "log_lines").select("value")
+    lines = spread_rows(read_table(spark, folder, "log_lines").select("value"))
     return label_lines(extract_fields(lines)).select("value", "outcome")
 
 
 def parse_json_records_query(spark, folder):
-    records = read_table(spark, folder, "log_records").select("received_at", "record")
+    records = spread_rows(read_table(spark, folder, "log_records").select("received_at", "record"))
     parsed = parse_json_records(records)
     return parsed.where(F.col("is_object")).select("received_at", *EVENT_FIELDS)
 
@@ -298,7 +299,7 @@ def ingest_json_records(spark, folder):
 
 def top_talkers_from_lines(spark, folder):
     """Busiest sources per hour straight from landed lines: parse, type, scan, count, rank."""
-    lines = read_table(spark, folder, "log_lines").select("value")
+    lines = spread_rows(read_table(spark, folder, "log_lines").select("value"))
     from loglake.operators.parsing import conform_records
 
     events = conform_records(label_lines(extract_fields(lines)))
