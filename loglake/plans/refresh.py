@@ -193,6 +193,13 @@ def backfill_marts(raw: DataFrame, mart_root: str, hours: DataFrame, mode: str =
             scan = scan.where(F.col("event_date").isin([F.lit(d).cast("date") for d in dates]))
         else:
             scan = scan.where(F.to_date("event_time").isin([F.lit(d).cast("date") for d in dates]))
+        # A plain range on event_time reaches the parquet reader, which skips
+        # row groups outside the requested hours.
+        bounds = hours.agg(F.min("event_hour").alias("lo"), F.max("event_hour").alias("hi")).first()
+        if bounds["lo"] is not None:
+            lo = ntz(bounds["lo"].strftime("%Y-%m-%d %H:%M:%S"))
+            hi = ntz(bounds["hi"].strftime("%Y-%m-%d %H:%M:%S")) + F.expr("INTERVAL 1 HOUR")
+            scan = scan.where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
         scan = scan.withColumn("_hour", marts.hour_floor("event_time")).join(
             broadcast_if_small(hours.withColumnRenamed("event_hour", "_hour")), "_hour", "left_semi"
         ).drop("_hour").persist(StorageLevel.MEMORY_AND_DISK)
