@@ -14,6 +14,7 @@ from loglake.functions.devices import FAULT_TYPES, KNOWN_EVENT_TYPES, THREAT_TYP
 from loglake.functions.time import date_of, hour_at, hour_floor, hour_index, hour_instant_utc, hours_between
 from loglake.operators.joins import broadcast_if_small
 from loglake.operators.marts import filter_threat_events, threat_candidates
+from loglake.session import checkpointed
 
 
 def rollup_device_stats(hourly: DataFrame, grain: str = "day") -> DataFrame:
@@ -278,7 +279,7 @@ def port_scan_sources(logs: DataFrame, min_ports: int = 50) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("distinct_ports"), F.sum("_n").alias("events"))
         .where(F.col("distinct_ports") >= min_ports)
     )
-    scanners = scanners.checkpoint()
+    scanners = checkpointed(scanners)
     keys = broadcast_if_small(scanners.select("event_hour", "src_ip"))
     targets = (
         rows.join(keys, ["event_hour", "src_ip"], "left_semi")

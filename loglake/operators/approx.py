@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from loglake.functions.time import date_of, hour_floor
 from loglake.operators.joins import broadcast_if_small
+from loglake.session import checkpointed
 
 # lgConfigK of the HLL sketches: 2^12 buckets, relative standard error ~1.6%.
 HLL_LG_K = 12
@@ -95,7 +96,7 @@ def heavy_hitters_daily(logs: DataFrame, phi: float = 0.01) -> DataFrame:
     """
     rows = logs.where(F.col("src_ip").isNotNull()).select(date_of("event_time").alias("event_date"), "src_ip")
     candidates = rows.mapInPandas(_local_heavy(phi), _CANDIDATE_SCHEMA).distinct()
-    candidates = broadcast_if_small(candidates.checkpoint())
+    candidates = broadcast_if_small(checkpointed(candidates))
     totals = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("_day_rows"))
     counted = (
         rows.join(candidates, ["event_date", "src_ip"], "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loglake.functions.time import hour_floor
 from loglake.operators.joins import broadcast_if_small
 from loglake.plans.storage import write_partitions
+from loglake.session import checkpointed
 
 
 def quality_gate_report(mart: DataFrame, raw: DataFrame, table_name: str = "published_device_stats") -> DataFrame:
@@ -60,7 +61,7 @@ class QualityGateError(RuntimeError):
 
 def publish_if_clean(mart: DataFrame, raw: DataFrame, target: str) -> DataFrame:
     """Write the mart only when every check passes; otherwise raise and write nothing."""
-    report = quality_gate_report(mart, raw).checkpoint()
+    report = checkpointed(quality_gate_report(mart, raw))
     failing = report.where(F.col("violations") > 0).collect()
     if failing:
         raise QualityGateError("quality gate blocked the write: " + ", ".join(f"{r.check_name}={r.violations}" for r in failing))

@@ -23,6 +23,7 @@ from loglake.operators.joins import broadcast_if_small
 from loglake.plans.storage import null_key_count, replace_hours, upsert_rows, write_partitions
 from loglake.schemas import MART_KEYS, MART_TOTAL, MART_VALUES
 from loglake.sources.tables import read_if_exists
+from loglake.session import checkpointed
 
 MART_NAMES = tuple(MART_KEYS)
 
@@ -105,7 +106,7 @@ def upsert_mart(spark: SparkSession, updates: DataFrame, target: str, keys: list
     """
     if null_key_count(updates, keys):
         raise ValueError(f"refused: update rows with a NULL key in {keys}")
-    updates = updates.checkpoint()
+    updates = checkpointed(updates)
     dates = [r[0] for r in updates.select(F.to_date(keys[0]).alias("d")).distinct().collect()]
     current = read_if_exists(spark, target)
     if current is None:
@@ -114,7 +115,7 @@ def upsert_mart(spark: SparkSession, updates: DataFrame, target: str, keys: list
     else:
         touched = current.where(F.col("event_date").isin([F.lit(d) for d in dates])).drop("event_date")
         merged = upsert_rows(touched, updates, keys, values, now)
-    out = merged.withColumn("event_date", F.to_date(keys[0])).checkpoint()
+    out = checkpointed(merged.withColumn("event_date", F.to_date(keys[0])))
     write_partitions(out, target, ["event_date"])
 
 
@@ -218,6 +219,6 @@ def repair_late_hours(raw: DataFrame, mart_root: str, start: str, end: str, grac
 
     Returns the late-hour report (event_hour, late_rows, latest_arrival).
     """
-    report = late_hours(marts.scan_interval(raw, start, end), grace_hours).checkpoint()
+    report = checkpointed(late_hours(marts.scan_interval(raw, start, end), grace_hours))
     backfill_marts(raw, mart_root, report.select("event_hour"), now=now)
     return report

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.sources.tables import read_if_exists
+from loglake.session import checkpointed
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -74,7 +75,7 @@ def replace_hours(
         date_values = [F.lit(d).cast("date") for d in dates]
         kept = current.where(F.col("event_date").isin(date_values)).join(hours, hour_col, "left_anti")
         fresh = kept.unionByName(fresh.select(*kept.columns))
-    out = fresh.checkpoint()
+    out = checkpointed(fresh)
     write_partitions(out, target, ["event_date"])
     if current is not None:
         present = {r[0].isoformat() for r in out.select("event_date").distinct().collect()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every loglake session relies on: UTC session zone (zone-less event
 # times are read as UTC), adaptive execution for skewed keys and partition
@@ -57,6 +57,16 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder, resolving that folder first.
+
+    Cuts the lineage, so a lost executor recomputes from the checkpoint files
+    instead of from the whole plan (or from files a job is replacing).
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/loglake/{name}-{uuid.uuid4().hex[:12]}"

@@ -2,19 +2,21 @@
 
 Every field of row ``id`` is a pure function of (seed, id, field): a 64-bit
 xxhash reduced with ``pmod``.  Rows are generated in parallel from
-``spark.range`` with no shuffle of the rows; the only join is to a three-row
-table of each family's device names, broadcast after a size check.  The same
+``spark.range`` with no shuffle of the rows: each row draws an index into its
+family's devices, numbered in name order, and joins them on (family, index);
+the device table is broadcast after a size check, else joined by shuffle.  The same
 parameters give the same rows on any cluster layout.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglake.functions.devices import FAMILY_EVENT_TYPES
 from loglake.functions.time import ntz
 from loglake.operators.joins import broadcast_if_small
+from loglake.session import checkpointed
 
 # Family weights of the device profile, in percent.
 FAMILY_WEIGHTS = (("firewall", 40), ("switch", 30), ("server", 30))
@@ -44,13 +46,15 @@ def _ipv4(seed: int, prefix: str) -> Column:
     return F.concat_ws(".", *[_draw(seed, f"{prefix}{i}", 256).cast("string") for i in range(1, 5)])
 
 
-def family_devices(lookup: DataFrame) -> DataFrame:
-    """(device_type, devices): the sorted device names of each family in the master table."""
-    return (
+def numbered_devices(lookup: DataFrame) -> DataFrame:
+    """(device_type, device_idx, device_name): each family's lower-cased names numbered 0.. in name order."""
+    names = (
         lookup.where(F.col("device_type").isin([f for f, _ in FAMILY_WEIGHTS]))
-        .groupBy("device_type")
-        .agg(F.array_sort(F.collect_set(F.lower("device_name"))).alias("devices"))
+        .select("device_type", F.lower("device_name").alias("device_name"))
+        .dropDuplicates()
     )
+    order = Window.partitionBy("device_type").orderBy("device_name")
+    return names.withColumn("device_idx", (F.row_number().over(order) - 1).cast("bigint"))
 
 
 def synthesize_logs(spark: SparkSession, lookup: DataFrame, n: int, start: str, rate: int = 100,
@@ -67,13 +71,15 @@ def synthesize_logs(spark: SparkSession, lookup: DataFrame, n: int, start: str,
         family.alias("device_type"),
         (ntz(start) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.floor(F.col("id") / rate))).alias("event_time"),
     )
-    devices = broadcast_if_small(family_devices(lookup), 1000)
-    joined = rows.join(devices, "device_type")
+    numbered = checkpointed(numbered_devices(lookup))
+    sizes = F.broadcast(numbered.groupBy("device_type").agg(F.count(F.lit(1)).alias("_n_devices")))
+    drawn = rows.join(sizes, "device_type").withColumn("device_idx", _draw(seed, "device", F.col("_n_devices")))
+    joined = drawn.join(broadcast_if_small(numbered), ["device_type", "device_idx"])
     event_types = types[F.col("device_type")]
     return joined.select(
         "id",
         "event_time",
-        F.element_at("devices", (_draw(seed, "device", F.size("devices")) + 1).cast("int")).alias("device_name"),
+        "device_name",
         F.element_at(event_types, (_draw(seed, "event", F.size(event_types)) + 1).cast("int")).alias("event_type"),
         _ipv4(seed, "src").alias("src_ip"),
         _ipv4(seed, "dst").alias("dst_ip"),

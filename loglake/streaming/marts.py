@@ -21,6 +21,7 @@ from loglake.plans.refresh import upsert_mart
 from loglake.plans.storage import replace_hours, write_partitions
 from loglake.sources.tables import read_if_exists
 from loglake.streaming.common import counted_rows
+from loglake.session import checkpointed
 
 
 def _start(agg: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -99,7 +100,7 @@ def stream_top_talkers(events: DataFrame, target: str, counts_target: str, check
         spark = batch.sparkSession
         counts = batch.drop("_hour_ts")
         upsert_mart(spark, counts, counts_target, ["event_hour", "src_ip"], ["event_count"])
-        touched = counts.select("event_hour").distinct().checkpoint()
+        touched = checkpointed(counts.select("event_hour").distinct())
         dates = sorted({r[0].isoformat() for r in touched.select(F.to_date("event_hour")).distinct().collect()})
         if not dates:
             return
@@ -126,10 +127,10 @@ def stream_threat_alerts(events: DataFrame, target: str, checkpoint: str, start:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        reached = (
-            batch.where(F.col("event_count") >= min_total)
-            .select("event_hour", "src_ip", F.col("event_count").alias("_new"))
-            .checkpoint()
+        reached = checkpointed(
+            batch.where(F.col("event_count") >= min_total).select(
+                "event_hour", "src_ip", F.col("event_count").alias("_new")
+            )
         )
         dates = sorted({r[0].isoformat() for r in reached.select(F.to_date("event_hour")).distinct().collect()})
         if not dates:
@@ -149,7 +150,7 @@ def stream_threat_alerts(events: DataFrame, target: str, checkpoint: str, start:
             F.coalesce("_new", "threat_events").cast("bigint").alias("threat_events"),
             F.coalesce(F.col("alerted_batch"), F.lit(batch_id)).cast("bigint").alias("alerted_batch"),
         )
-        write_partitions(merged.withColumn("event_date", F.to_date("event_hour")).checkpoint(), target, ["event_date"])
+        write_partitions(checkpointed(merged.withColumn("event_date", F.to_date("event_hour"))), target, ["event_date"])
 
     return _start(agg, handle, checkpoint, trigger)
 
