@@ -10,6 +10,7 @@ reproduces the shipped merge instead, which keeps stale keys.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -76,25 +77,34 @@ class RefreshResult:
 
 def write_marts(spark: SparkSession, computed: dict[str, DataFrame], mart_root: str, hours: DataFrame,
                 mode: str = "replace", now=None) -> RefreshResult:
-    """Write each mart for the given hours, independently of the others."""
-    result = RefreshResult()
+    """Write each mart for the given hours, independently of the others.
+
+    The marts share no output, so their writes are submitted as concurrent
+    Spark jobs; a mart that fails is reported and the others still land.
+    """
+    if mode not in ("replace", "upsert"):
+        raise ValueError("mode must be 'replace' or 'upsert'")
     hours = hours.persist(StorageLevel.MEMORY_AND_DISK)
     dates = _dates_of(hours)
-    for name, df in computed.items():
+
+    def write_one(name: str, df: DataFrame) -> MartWrite:
         target = f"{mart_root}/{name}"
         try:
             if mode == "replace":
                 replace_hours(spark, df.withColumn("updated_at", F.current_timestamp() if now is None else now),
                               target, hours, dates)
-            elif mode == "upsert":
-                upsert_mart(spark, df, target, list(MART_KEYS[name]), list(MART_VALUES[name]), now)
             else:
-                raise ValueError("mode must be 'replace' or 'upsert'")
-            result.writes.append(MartWrite(name, True))
+                upsert_mart(spark, df, target, list(MART_KEYS[name]), list(MART_VALUES[name]), now)
+            return MartWrite(name, True)
         except Exception as exc:  # one mart failing must not stop the others
-            result.writes.append(MartWrite(name, False, f"{type(exc).__name__}: {exc}"))
-    hours.unpersist()
-    return result
+            return MartWrite(name, False, f"{type(exc).__name__}: {exc}")
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, len(computed))) as pool:
+            futures = [pool.submit(write_one, name, df) for name, df in computed.items()]
+            return RefreshResult([f.result() for f in futures])
+    finally:
+        hours.unpersist()
 
 
 def upsert_mart(spark: SparkSession, updates: DataFrame, target: str, keys: list[str], values: list[str],
