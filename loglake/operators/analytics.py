@@ -176,10 +176,18 @@ def ipv4_subnet(c, prefix: int = 24):
 
 
 def subnet_traffic(logs: DataFrame, prefix: int = 24) -> DataFrame:
-    """Hourly events and distinct sources per source /24 range; invalid text groups under NULL."""
-    return logs.groupBy(
-        hour_floor("event_time").alias("event_hour"), ipv4_subnet(F.col("src_ip"), prefix).alias("subnet")
-    ).agg(F.count(F.lit(1)).alias("events"), F.countDistinct("src_ip").alias("distinct_sources"))
+    """Hourly events and distinct sources per source /24 range; invalid text groups under NULL.
+
+    Rows are first counted per (hour, address), so the range text is parsed
+    once per distinct address and hour rather than once per row; each address
+    then appears once per hour, and counting them gives the distinct sources.
+    """
+    per_source = logs.groupBy(hour_floor("event_time").alias("event_hour"), "src_ip").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return per_source.groupBy("event_hour", ipv4_subnet(F.col("src_ip"), prefix).alias("subnet")).agg(
+        F.sum("_n").cast("bigint").alias("events"), F.count("src_ip").cast("bigint").alias("distinct_sources")
+    )
 
 
 def join_device_lookup(logs: DataFrame, lookup: DataFrame) -> DataFrame:
