@@ -260,6 +260,63 @@ def unlisted_devices(logs: DataFrame, lookup: DataFrame) -> DataFrame:
     return per_device.join(master, "device_name", "left_anti")
 
 
+def device_type_drift(logs: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Devices whose stored family disagrees with the family in the master table.
+
+    Newer loads store a family per row; when it differs from the master
+    table, either the master or the loader is stale, and family reports would
+    split one device over two families.  Rows are counted per (device, stored
+    family) before the join, so one row per pair meets the master table, which
+    is broadcast only after a size check.
+    """
+    stored = logs.where(
+        F.col("device_name").isNotNull() & F.col("device_type").isNotNull() & (F.trim("device_type") != "")
+    )
+    per_pair = stored.groupBy(
+        F.lower("device_name").alias("device_name"), F.lower(F.trim("device_type")).alias("stored_type")
+    ).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+    )
+    master = broadcast_if_small(
+        lookup.select("device_name", F.lower("device_type").alias("master_type")).dropDuplicates()
+    )
+    return per_pair.join(master, "device_name").where(~F.col("stored_type").eqNullSafe(F.col("master_type"))).select(
+        "device_name", "stored_type", "master_type", "event_count", "first_seen", "last_seen"
+    )
+
+
+def hourly_protocol_port_mix(logs: DataFrame, allowed_ports: DataFrame) -> DataFrame:
+    """Events and distinct sources per hour, protocol and destination port.
+
+    The input of port-level capacity planning: every pair that carries
+    traffic, flagged whether the allow list permits it and whether the port is
+    a valid one (1-65535).  Counting runs before the join, so the allow list
+    meets one row per (hour, protocol, port).
+    """
+    rows = logs.where(F.col("protocol").isNotNull() & F.col("dst_port").isNotNull())
+    counts = rows.groupBy(
+        hour_floor("event_time").alias("event_hour"), F.upper("protocol").alias("protocol"), "dst_port"
+    ).agg(F.count(F.lit(1)).alias("event_count"), F.countDistinct("src_ip").alias("distinct_sources"))
+    allowed = broadcast_if_small(
+        allowed_ports.select(
+            F.upper("protocol").alias("protocol"),
+            F.col("dst_port").cast("int").alias("dst_port"),
+            F.lit(True).alias("_allowed"),
+        ).dropDuplicates()
+    )
+    return counts.join(allowed, ["protocol", "dst_port"], "left").select(
+        "event_hour",
+        "protocol",
+        "dst_port",
+        "event_count",
+        "distinct_sources",
+        F.coalesce("_allowed", F.lit(False)).alias("is_allowed"),
+        F.col("dst_port").between(1, 65535).alias("port_in_range"),
+    )
+
+
 def unexpected_event_types(logs: DataFrame, known=KNOWN_EVENT_TYPES) -> DataFrame:
     """Upper-cased event types outside the known vocabulary."""
     rows = logs.where(F.col("event_type").isNotNull()).withColumn("event_type", F.upper("event_type"))

@@ -177,6 +177,14 @@ def unlisted_devices(spark, folder):
     return analytics.unlisted_devices(_span(spark, folder), read_table(spark, folder, "device_lookup"))
 
 
+def device_type_drift(spark, folder):
+    return analytics.device_type_drift(_span(spark, folder), read_table(spark, folder, "device_lookup"))
+
+
+def hourly_protocol_port_mix(spark, folder):
+    return analytics.hourly_protocol_port_mix(_span(spark, folder), read_table(spark, folder, "allowed_ports"))
+
+
 def unexpected_event_types(spark, folder):
     return analytics.unexpected_event_types(_span(spark, folder))
 

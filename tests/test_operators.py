@@ -114,3 +114,63 @@ def test_device_silence_hours_matches_brute_force(spark):
     active = {("fw-1", 0), ("fw-1", 3), ("sw-2", 5)}
     want = {(d, h) for d in ("fw-1", "sw-2", "srv-3") for h in range(6)} - active
     assert got == want
+
+
+def test_protocol_port_mix_matches_brute_force(spark):
+    from loglake.operators.analytics import hourly_protocol_port_mix
+
+    rows = _events()
+    rows += [(T0, "fw-1", "DROP", "10.0.0.5", "10.1.0.1", 1, 70000, "tcp")] * 3  # out of range, lower case
+    rows += [(T0, "fw-1", "DROP", "10.0.0.5", "10.1.0.1", 1, 22, None)] * 2  # NULL protocol
+    logs = spark.createDataFrame(rows, EVENT_DDL).repartition(5)
+    allowed = spark.createDataFrame([("tcp", 22), ("TCP", 22), ("UDP", 53)], "protocol string, dst_port int")
+    got = {(r["event_hour"], r["protocol"], r["dst_port"]): (r["event_count"], r["distinct_sources"],
+                                                             r["is_allowed"], r["port_in_range"])
+           for r in hourly_protocol_port_mix(logs, allowed).collect()}
+    counts, sources = Counter(), defaultdict(set)
+    for t, _, _, src, _, _, dport, proto in rows:
+        if proto is None or dport is None:
+            continue
+        key = (t.replace(minute=0, second=0), proto.upper(), dport)
+        counts[key] += 1
+        if src is not None:
+            sources[key].add(src)
+    want = {k: (n, len(sources[k]), (k[1], k[2]) in {("TCP", 22), ("UDP", 53)}, 1 <= k[2] <= 65535)
+            for k, n in counts.items()}
+    assert got == want
+    assert got[(T0, "TCP", 70000)] == (3, 1, False, False)
+    assert got[(T0, "TCP", 22)][2] is True
+
+
+def test_device_type_drift_matches_brute_force(spark):
+    from loglake.operators.analytics import device_type_drift
+
+    t = T0
+    rows = [
+        (t, "fw-1", "firewall"), (t, "FW-1", "firewall"),  # agrees with the master
+        (t, "fw-1", "switch"), (t.replace(hour=12), "FW-1 ", "switch"),  # drift; the padded name is unlisted
+        (t.replace(hour=11), "Fw-1", " Switch "),  # drift, mixed case and padding in the family
+        (t, "sw-2", None), (t, "sw-2", ""),  # no stored family: nothing to compare
+        (t, "unlisted-9", "router"),  # not in the master table
+        (t, None, "router"),
+    ] + [(t, "srv-3", "router")] * 40  # a repeated drifting row counts each time
+    logs = spark.createDataFrame(rows, "event_time timestamp_ntz, device_name string, device_type string")
+    lookup = spark.createDataFrame(
+        [("fw-1", "firewall", "north"), ("fw-1", "firewall", "north"), ("sw-2", "switch", None),
+         ("srv-3", "server", "east")],
+        "device_name string, device_type string, site string",
+    )
+    got = {(r["device_name"], r["stored_type"], r["master_type"]): (r["event_count"], r["first_seen"], r["last_seen"])
+           for r in device_type_drift(logs, lookup).collect()}
+    master = {"fw-1": "firewall", "sw-2": "switch", "srv-3": "server"}
+    seen = defaultdict(list)
+    for when, name, family in rows:
+        if name is None or family is None or family.strip() == "":
+            continue
+        name, family = name.lower(), family.strip().lower()
+        if name in master and master[name] != family:
+            seen[(name, family, master[name])].append(when)
+    want = {k: (len(v), min(v), max(v)) for k, v in seen.items()}
+    assert got == want
+    assert want[("fw-1", "switch", "firewall")][0] == 2
+    assert set(want) == {("fw-1", "switch", "firewall"), ("srv-3", "router", "server")}
