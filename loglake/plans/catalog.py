@@ -70,7 +70,13 @@ def create_tables(spark: SparkSession, database: str, location: str) -> list[str
     return names
 
 
-def register_partitions(spark: SparkSession, database: str) -> None:
-    """Make partitions that jobs wrote by path visible to the catalog tables."""
-    for table in TABLE_COLUMNS:
+def register_partitions(spark: SparkSession, database: str, tables=None) -> None:
+    """Make partitions that jobs wrote by path visible to the catalog tables.
+
+    Each table's partition folders are listed again, so a job passes only the
+    tables it wrote; by default all five are registered.
+    """
+    for table in TABLE_COLUMNS if tables is None else tables:
+        if table not in TABLE_COLUMNS:
+            raise ValueError(f"unknown table: {table}")
         spark.sql(f"ALTER TABLE `{database}`.`{table}` RECOVER PARTITIONS")

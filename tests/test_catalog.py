@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -9,7 +12,7 @@ from helpers import bag
 from loglake import queries as q
 from loglake.plans import refresh
 from loglake.plans.catalog import TABLE_COLUMNS, create_tables, register_partitions
-from loglake.plans.storage import append_raw
+from loglake.plans.storage import append_raw, write_partitions
 from loglake.schemas import EVENT_COLUMNS
 
 
@@ -36,6 +39,29 @@ def test_catalog_tables_read_what_the_jobs_wrote(spark, tmp_path):
     assert spark.table("lake_catalog_test.network_logs").count() == logs.count()
 
 
+def test_registering_one_table_leaves_the_others(spark, tmp_path):
+    location = str(tmp_path / "lake")
+    create_tables(spark, "lake_one_table_test", location)
+    hour, written, day = dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 3, 2), dt.date(2026, 3, 1)
+    threats = spark.createDataFrame(
+        [(hour, "10.0.0.1", "DROP", 4, written, day)],
+        "event_hour timestamp_ntz, src_ip string, event_type string, occurrence_count bigint, "
+        "updated_at timestamp, event_date date",
+    )
+    device_stats = spark.createDataFrame(
+        [(hour, "fw-1", "DROP", 4, written, day)],
+        "event_hour timestamp_ntz, device_name string, event_type string, event_count bigint, "
+        "updated_at timestamp, event_date date",
+    )
+    write_partitions(threats, f"{location}/threat_candidates", ["event_date"])
+    write_partitions(device_stats, f"{location}/hourly_device_stats", ["event_date"])
+    register_partitions(spark, "lake_one_table_test", ["threat_candidates"])
+    assert spark.table("lake_one_table_test.threat_candidates").count() == 1
+    assert spark.table("lake_one_table_test.hourly_device_stats").count() == 0
+    with pytest.raises(ValueError):
+        register_partitions(spark, "lake_one_table_test", ["no_such_table"])
+
+
 def test_counts_default_to_zero(spark, tmp_path):
     create_tables(spark, "lake_defaults_test", str(tmp_path / "lake"))
     spark.sql(
