@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loglake.session import run_dir
+
 # A space that touches another white-space character, or the end of the text.
 _BLANK_RUN = re.compile(r" (?:\s|\Z)|\s |\A ")
 _BEFORE_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
@@ -51,6 +53,21 @@ def mix64(values: np.ndarray) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
+def split_words(text: str | None) -> list[bytes]:
+    """Runs of characters other than space, tab, line feed, vertical tab, form feed and carriage return."""
+    return (text or "").encode().split()
+
+
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Fingerprints of all runs of ``width`` words, by doubling the length covered."""
+    spans, reach = hashes, 1
+    while reach < width:
+        step = min(reach, width - reach)
+        spans = mix64(spans[:-step] * np.uint64(0x9E3779B97F4A7C15) + spans[step:])
+        reach += step
+    return spans
+
+
 class SpacedEncoder:
     """Token ids of whole texts from an encoder of short strings.
 
@@ -93,6 +110,16 @@ def other_columns(df: DataFrame, *replaced: str) -> list[T.StructField]:
     return [field for field in df.schema.fields if field.name.lower() not in names]
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a compressed table in the shared folder and read back.
+
+    Cuts the lineage like a checkpoint, so lost executors cost no repeated work.
+    """
+    path = run_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def map_batches(
     df: DataFrame, convert: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: T.StructType
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.llm import bpe, inner_product, packing, warc
+from loglake.llm import bpe, cap_filters, inner_product, packing, parity_join, repeated_bytes, repeated_passages, warc
 from loglake.session import run_dir
 from loglake.sources.tables import read_table
 
@@ -48,3 +48,29 @@ def nearest_by_inner_product(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches, by integer inner product, of every hundredth embedding."""
     vectors = read_table(spark, folder, "embeddings")
     return inner_product.top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once byte strings of 400 that occur twice are gone."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = repeated_bytes.remove_repeats(docs, length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_later_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = repeated_passages.remove_later_passages(docs, window=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings whose cosine is 0.95 or more."""
+    linked = cap_filters.link_near_vectors(read_table(spark, folder, "embeddings"), cosine=0.95)
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose sets of five-word shingles are similar by 0.75 or more."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return parity_join.join_similar(docs, width=5, percent=75)
