@@ -10,8 +10,6 @@ that meets is checked by its cosine in double precision.
 
 from __future__ import annotations
 
-from statistics import NormalDist
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,14 +20,14 @@ from loglake.llm.common import other_columns, stored
 from loglake.llm.components import connected_components
 from loglake.llm.inner_product import finite
 
-CODES = 4
+CODES = 3
 FILTERS_PER_CODE = 8
 FILTER_ROWS = 200
 CELL_ROWS = 2000
 
 
 class ProductCode:
-    """Filters made of two codebooks, of which a unit vector passes about ``FILTERS_PER_CODE``."""
+    """Filters made of two codebooks, of which every unit vector passes ``FILTERS_PER_CODE``."""
 
     def __init__(self, number: int, dimensions: int, rows: int):
         random = np.random.default_rng([number, dimensions])
@@ -43,27 +41,30 @@ class ProductCode:
             book / np.maximum(np.linalg.norm(book, axis=1, keepdims=True), 1e-12) * np.sqrt(book.shape[1] / dimensions)
             for book in books
         ]
-        chance = FILTERS_PER_CODE / self.words**2
-        self.bar = NormalDist().inv_cdf(1 - chance) / np.sqrt(dimensions)
 
-    def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, filter) of all filters that unit vectors pass."""
+    def passed(self, vectors: np.ndarray) -> np.ndarray:
+        """The filters that each unit vector exceeds, one row of numbers per vector.
+
+        The bar of a vector is its ``FILTERS_PER_CODE``-th highest product, so all
+        vectors pass equally many.  Only the best codewords of both halves can
+        reach it.
+        """
         turned = vectors[:, self.order]
-        left, right = turned[:, : self.cut] @ self.books[0].T, turned[:, self.cut :] @ self.books[1].T
-        # A codeword of the first half matters only if the best one of the second lifts it over the bar.
-        row, one = np.nonzero(left >= self.bar - right.max(axis=1, keepdims=True))
-        at, other = np.nonzero(left[row, one][:, None] + right[row] >= self.bar)
-        return row[at], one[at] * self.words + other
+        halves = turned[:, : self.cut] @ self.books[0].T, turned[:, self.cut :] @ self.books[1].T
+        count = min(FILTERS_PER_CODE, self.words)
+        one, other = (np.argpartition(-half, count - 1, axis=1)[:, :count] for half in halves)
+        left, right = np.take_along_axis(halves[0], one, 1), np.take_along_axis(halves[1], other, 1)
+        products = (left[:, :, None] + right[:, None, :]).reshape(len(vectors), -1)
+        numbers = (one[:, :, None] * self.words + other[:, None, :]).reshape(len(vectors), -1)
+        best = np.argpartition(-products, FILTERS_PER_CODE - 1, axis=1)[:, :FILTERS_PER_CODE]
+        return np.take_along_axis(numbers, best, 1)
 
 
 def list_filters(vectors: np.ndarray, rows: int) -> list[list[int]]:
     """The numbers of all filters that each of the unit vectors passes, in order."""
-    listed: list[list[int]] = [[] for _ in range(len(vectors))]
-    for number in range(CODES):
-        code = ProductCode(number, vectors.shape[1], rows)
-        for row, passed in zip(*(part.tolist() for part in code.passed(vectors))):
-            listed[row].append(passed * CODES + number)
-    return [sorted(filters) for filters in listed]
+    codes = (ProductCode(number, vectors.shape[1], rows) for number in range(CODES))
+    passed = [code.passed(vectors) * CODES + number for number, code in enumerate(codes)]
+    return np.sort(np.concatenate(passed, axis=1), axis=1).tolist()
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:

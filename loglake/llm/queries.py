@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.llm import bpe, cap_filters, inner_product, packing, parity_join, repeated_bytes, repeated_passages, warc
+from loglake.llm import (
+    bpe,
+    cap_filters,
+    inner_product,
+    licenses,
+    packing,
+    parity_join,
+    repeated_bytes,
+    repeated_passages,
+    toxicity,
+    warc,
+)
 from loglake.session import run_dir
 from loglake.sources.tables import read_table
 
@@ -74,3 +85,31 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose sets of five-word shingles are similar by 0.75 or more."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return parity_join.join_similar(docs, width=5, percent=75)
+
+
+def _in_training_folds(doc_id: str) -> Column:
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 != 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """A model learned from four of the five folds of labelled documents."""
+    labels = read_table(spark, folder, "labels").where(_in_training_folds("doc_id")).select("doc_id", "toxic")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.train(docs.join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, and whether its fold was held out from learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, folder))
+    return scored.select(
+        "doc_id",
+        F.coalesce(~_in_training_folds("doc_id"), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which known licence each document is, and which licences its notices name."""
+    return licenses.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
