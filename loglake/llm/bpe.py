@@ -9,6 +9,9 @@ is encoded by itself, and ids are decoded by the inverse table.
 from __future__ import annotations
 
 import base64
+from functools import lru_cache
+from itertools import chain, islice
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from loglake.llm.common import SpacedEncoder, binary_lists, map_batches, other_columns
+from loglake.llm.common import SpacedEncoder, binary_lists, cut_ids, map_batches, other_columns
 
 # Contractions, words, numbers, other signs (each with an optional space before) and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and their ranks from a file of ``<base64> <rank>`` lines."""
-    with open(path, "rb") as lines:
-        pairs = (line.split() for line in lines)
-        return {base64.b64decode(pair[0]): int(pair[1]) for pair in pairs if pair}
+def parse_ranks(ranks_file: bytes) -> dict[bytes, int]:
+    """Token bytes and their ranks from lines of ``<base64> <rank>``."""
+    pairs = (line.split() for line in ranks_file.splitlines())
+    return {base64.b64decode(pair[0]): int(pair[1]) for pair in pairs if pair}
 
 
 def byte_characters() -> dict[int, int]:
@@ -54,24 +56,32 @@ def build_model(ranks: dict[bytes, int]) -> bytes:
     return model.SerializeToString()
 
 
-def text_encoder(ranks: dict[bytes, int], model: bytes) -> SpacedEncoder:
-    """A function from a text to its ids (little-endian 32-bit numbers)."""
+@lru_cache(maxsize=1)
+def text_encoder(ranks_file: bytes) -> SpacedEncoder:
+    """An encoder of texts; kept, with what it has looked up, for later tasks of the same process."""
+    ranks = parse_ranks(ranks_file)
     characters = byte_characters()
-    pieces = SentencePieceProcessor(model_proto=model)
-    by_position = sorted(ranks.values())
+    pieces = SentencePieceProcessor(model_proto=build_model(ranks))
+    by_piece = np.array([-1, *sorted(ranks.values())])
+    whole = {token.decode("latin-1").translate(characters): [rank] for token, rank in ranks.items()}
     parts = regex.compile(SPLIT_PATTERN)
 
-    def encode(text: str) -> list[int]:
-        ids: list[int] = []
-        for part in parts.findall(text):
-            raw = part.encode("utf-8")
-            rank = ranks.get(raw)
-            if rank is not None:
-                ids.append(rank)
-            else:
-                spelled = raw.decode("latin-1").translate(characters)
-                ids.extend(by_position[piece - 1] for piece in pieces.encode(spelled))
-        return ids
+    def encode(stretches: list[str]) -> list[bytes]:
+        # A space and letters are one part.
+        split = [[text] if text[1:].isalpha() and text[0] == " " else parts.findall(text) for text in stretches]
+        # No UTF-8 text has the byte 255, so it can part the parts.
+        joined = b"\xff".join(part.encode() for listed in split for part in listed)
+        spelled = joined.decode("latin-1").translate(characters).split("\xff")
+        encoded = pieces.encode(spelled, out_type=int, num_threads=1) if joined else []
+        # An entry of the vocabulary is one token, even if no merges lead to it.
+        sizes = [1 if part in whole else len(found) for part, found in zip(spelled, encoded)]
+        flat = by_piece[np.fromiter(chain.from_iterable(encoded), np.int64)]
+        if sum(sizes) != len(flat):
+            flat = np.fromiter(
+                chain.from_iterable(whole.get(part) or by_piece[found] for part, found in zip(spelled, encoded)), np.int64
+            )
+        counts = iter(sizes)
+        return cut_ids(flat, [sum(islice(counts, len(listed))) for listed in split])
 
     return SpacedEncoder(encode)
 
@@ -82,16 +92,15 @@ def encode(df: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str
     Null and empty texts have no ids.  Other columns stay; one already named
     ``ids_col`` is replaced.
     """
-    ranks = read_ranks(ranks_path)
-    model = build_model(ranks)
+    ranks_file = Path(ranks_path).read_bytes()
     kept = other_columns(df, text_col, ids_col)
     names = [field.name for field in kept]
 
     def convert():
-        to_ids = text_encoder(ranks, model)
+        to_ids = text_encoder(ranks_file)
 
         def function(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ids = [to_ids(text or "") for text in batch.column(len(names)).to_pylist()]
+            ids = to_ids(batch.column(len(names)).to_pylist())
             columns = [batch.column(at) for at in range(len(names))]
             return pa.RecordBatch.from_arrays([*columns, binary_lists(ids, "<i4", pa.int32())], [*names, ids_col])
 
@@ -106,7 +115,7 @@ def decode(df: DataFrame, ranks_path: str, ids_col: str = "ids", bytes_col: str
 
     A null list gives no bytes; an id outside the vocabulary is an error.
     """
-    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    tokens = {rank: token for token, rank in parse_ranks(Path(ranks_path).read_bytes()).items()}
     kept = other_columns(df, bytes_col)
     names = [field.name for field in kept]
     at = [name.lower() for name in names].index(ids_col.lower())

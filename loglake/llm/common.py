@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import types as T
 
 from loglake.session import run_dir
 
+BATCH_ROWS = 100
+
 # A space that touches another white-space character, or the end of the text.
 _BLANK_RUN = re.compile(r" (?:\s|\Z)|\s |\A ")
 _BEFORE_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
@@ -73,26 +76,50 @@ class SpacedEncoder:
 
     Byte-level vocabularies split a text before each single space that stands
     between two other characters, so the stretches between such spaces can be
-    encoded one by one, and frequent ones are looked up instead.
+    encoded one by one.  Stretches already seen are looked up.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 500_000):
         self.encode = encode
-        self.memo = Memo(lambda stretch: self._ids(" " + stretch))
-
-    def _ids(self, stretch: str) -> bytes:
-        return np.asarray(self.encode(stretch), dtype="<i4").tobytes()
+        self.limit = limit
+        self.known: dict[str, bytes] = {}
 
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit numbers."""
-        if not text:
-            return b""
+    @staticmethod
+    def _stretches(text: str) -> list[str]:
+        """The stretches without their leading space; the first one is marked by two spaces."""
         if _BLANK_RUN.search(text):
             first, *rest = _BEFORE_SINGLE_SPACE.split(text)
-            rest = [stretch[1:] for stretch in rest]
-        else:
-            first, *rest = text.split(" ")
-        return self._ids(first) + b"".join(map(self.memo.__getitem__, rest))
+            return ["  " + first, *(stretch[1:] for stretch in rest)]
+        stretches = text.split(" ")
+        stretches[0] = "  " + stretches[0]
+        return stretches
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers; none for a null or empty one."""
+        if len(self.known) > self.limit:
+            self.known.clear()
+        split = [self._stretches(text) if text else [] for text in texts]
+        ids = [list(map(self.known.get, stretches)) for stretches in split]
+        missing = {
+            stretch
+            for stretches, found in zip(split, ids)
+            if None in found
+            for stretch, number in zip(stretches, found)
+            if number is None
+        }
+        new = list(missing)
+        spelled = [stretch[2:] if stretch.startswith("  ") else " " + stretch for stretch in new]
+        self.known.update(zip(new, self.encode(spelled)))
+        return [
+            b"".join(map(self.known.__getitem__, stretches) if None in found else found)
+            for stretches, found in zip(split, ids)
+        ]
+
+
+def cut_ids(flat: np.ndarray, sizes: Iterable[int]) -> list[bytes]:
+    """Consecutive runs of ``flat`` with the given sizes, as little-endian 32-bit numbers."""
+    raw, ends = flat.astype("<i4").tobytes(), accumulate((4 * size for size in sizes), initial=0)
+    return [raw[start:end] for start, end in pairwise(ends)]
 
 
 def row_key(*columns: str) -> Column:
@@ -123,13 +150,13 @@ def stored(df: DataFrame) -> DataFrame:
 def map_batches(
     df: DataFrame, convert: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: T.StructType
 ) -> DataFrame:
-    """Run a batch function over Arrow batches; ``convert()`` prepares it once per task."""
+    """Run a batch function over small Arrow batches; ``convert()`` prepares it once per task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = convert()
         for batch in batches:
-            if batch.num_rows:
-                yield function(batch)
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                yield function(batch.slice(start, BATCH_ROWS))
 
     return df.mapInArrow(run, schema)
 

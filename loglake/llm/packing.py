@@ -8,17 +8,20 @@ its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left, insort
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
-from loglake.llm.common import SpacedEncoder, map_batches, other_columns
+from loglake.llm.bpe import SPLIT_PATTERN, byte_characters
+from loglake.llm.common import map_batches, other_columns
 from loglake.session import checkpointed
 
 PIECE_FIELDS = [
@@ -30,10 +33,13 @@ PIECE_FIELDS = [
 PLAN_SCHEMA = "length long, first_rank long, end_rank long, first_sequence long, offset long"
 
 
-def text_encoder(tokenizer_json: str) -> SpacedEncoder:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return SpacedEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> tiktoken.Encoding:
+    """An encoder with the vocabulary of a ``tokenizers`` file of byte-level BPE, whose ids follow its merges."""
+    vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
+    values = {chr(character): value for value, character in byte_characters().items()}
+    ranks = {bytes(map(values.__getitem__, token)): rank for token, rank in vocabulary.items()}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def tokenize(
@@ -49,16 +55,15 @@ def tokenize(
     """
     kept = other_columns(docs, text_col, *(field.name for field in PIECE_FIELDS))
     names = [field.name for field in kept]
-    end = np.asarray([end_id], "<u4").tobytes()
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def convert():
-        to_ids = text_encoder(tokenizer_json)
+        encoder = text_encoder(tokenizer_json)
 
         def function(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows, pieces, starts, lengths, parts = [], [], [], [], []
             for row, text in enumerate(batch.column(len(names)).to_pylist()):
-                ids = to_ids(text or "") + end
+                ids = np.array([*encoder.encode_ordinary(text or ""), end_id], "<u4").tobytes()
                 total = len(ids) // 4
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)] if total > capacity else [0, total]
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
