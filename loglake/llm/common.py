@@ -147,6 +147,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded size, which bound the memory of what is made from them."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_batches(
     df: DataFrame, convert: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: T.StructType
 ) -> DataFrame:
@@ -154,9 +161,8 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = convert()
-        for batch in batches:
-            for start in range(0, batch.num_rows, BATCH_ROWS):
-                yield function(batch.slice(start, BATCH_ROWS))
+        for batch in small_batches(batches):
+            yield function(batch)
 
     return df.mapInArrow(run, schema)
 

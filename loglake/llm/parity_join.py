@@ -26,6 +26,7 @@ from loglake.llm.common import (
     other_columns,
     row_key,
     run_hashes,
+    small_batches,
     split_words,
     stored,
     word_hashes,
@@ -70,7 +71,7 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = word_hashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, nodes, blocks = [], [], []
             for text in batch.column(1).to_pylist():
                 shingles = shingle_set(text, width, memo)
@@ -95,7 +96,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, known, left = word_hashes(), None, np.zeros(0, np.uint64)
-        for batch in batches:
+        for batch in small_batches(batches):
             keep = []
             for first, one, other in zip(*(column.to_pylist() for column in (batch["a"], batch["text_a"], batch["text_b"]))):
                 if first != known:

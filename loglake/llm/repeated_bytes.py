@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglake.llm.common import mix64, other_columns, row_key, stored
+from loglake.llm.common import mix64, other_columns, row_key, small_batches, stored
 
 TRIGGER_BYTES = 64
 MAX_PHRASE = 512
@@ -140,7 +140,7 @@ def cut_spans(text: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[bytes
 def _parse(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = RollingHash(SEGMENT + length + 1)
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, columns = [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for part in parse_phrases(text, length, hashes):
@@ -234,7 +234,7 @@ def remove_repeats(df: DataFrame, length: int = 400, text_col: str = "text") ->
     rows = docs.join(spans, "key", "left").select("row.*", "bytes", "spans.start", "spans.stop")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, starts, stops = (column.to_pylist() for column in batch.columns[-3:])
             cut = [
                 (*cut_spans(text, np.array(a or [], np.int64), np.array(b or [], np.int64)), len(text))

@@ -24,6 +24,7 @@ from loglake.llm.common import (
     other_columns,
     row_key,
     run_hashes,
+    small_batches,
     split_words,
     stored,
     word_hashes,
@@ -64,7 +65,7 @@ def candidate_windows(words: list[bytes], automaton: ahocorasick.Automaton, wind
 def _phrases(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = word_hashes()
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, prints, phrases = [], [], []
             for key, text_print, text in zip(*(column.to_pylist() for column in batch.columns)):
                 words = split_words(text)
@@ -91,26 +92,17 @@ def _windows(located: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = word_hashes()
-        for batch in batches:
-            for first in range(0, batch.num_rows, SHARD_ROWS):
-                shard = batch.slice(first, SHARD_ROWS)
-                keys, ids, texts, phrases = (column.to_pylist() for column in shard.columns)
-                automaton = build_automaton({phrase for listed in phrases for phrase in listed})
-                starts, prints = [], []
-                for text in texts:
-                    words = split_words(text)
-                    at = candidate_windows(words, automaton, window)
-                    starts.append(at.astype("<i4").tobytes())
-                    prints.append(run_hashes(hash_words(words, memo), window)[at].tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(keys, pa.int64()),
-                        pa.array(ids, pa.int64()),
-                        binary_lists(starts, "<i4", pa.int32()),
-                        binary_lists(prints, "<i8", pa.int64()),
-                    ],
-                    ["key", "doc_id", "starts", "prints"],
-                )
+        for shard in small_batches(batches, SHARD_ROWS):
+            keys, ids, texts, phrases = shard.columns
+            automaton = build_automaton(set(phrases.flatten().to_pylist()))
+            starts, prints = [], []
+            for text in texts.to_pylist():
+                words = split_words(text)
+                at = candidate_windows(words, automaton, window)
+                starts.append(at.astype("<i4").tobytes())
+                prints.append(run_hashes(hash_words(words, memo), window)[at].tobytes())
+            lists = [binary_lists(starts, "<i4", pa.int32()), binary_lists(prints, "<i8", pa.int64())]
+            yield pa.RecordBatch.from_arrays([keys, ids, *lists], ["key", "doc_id", "starts", "prints"])
 
     schema = "key long, doc_id long, starts array<int>, prints array<long>"
     return located.select("key", "doc_id", "text", "phrases").mapInArrow(run, schema)
@@ -164,7 +156,7 @@ def remove_later_passages(df: DataFrame, window: int = 50, id_col: str = "doc_id
     rows = rows.select("row.*", F.col("text").alias("_text"), copy.alias("_copy"), F.col("starts").alias("_starts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, removed, sizes = [], [], []
             for text, copied, starts in zip(*(column.to_pylist() for column in batch.columns[-3:])):
                 words = split_words(text)

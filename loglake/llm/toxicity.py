@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglake.llm.common import Memo, map_batches, other_columns
+from loglake.llm.common import Memo, map_batches, other_columns, small_batches
 
 # English words by the symbol that the lexer gives them.
 WORDS = {
@@ -154,7 +154,7 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
         return [min(xxhash.xxh3_64_intdigest(triple, seed) for triple in triples) >> 1 for seed in range(4)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             marks = zip(*(smallest(text) for text in batch.column(0).to_pylist()))
             arrays = [pa.array(mark, pa.int64()) for mark in marks] or [pa.array([], pa.int64())] * 4
             yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], ["text", "toxic", "m0", "m1", "m2", "m3"])
@@ -174,7 +174,7 @@ def learn_hostile_terms(sample: DataFrame, doubt: float = 3.0) -> frozenset[str]
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found, labels = [], []
             for text, toxic in zip(*(column.to_pylist() for column in batch.columns)):
                 words = {token.strip(_MARKS) for token in (text or "").lower().split()} - {""}
