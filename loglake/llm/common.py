@@ -8,7 +8,6 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +16,8 @@ from loglake.session import run_dir
 
 BATCH_ROWS = 100
 
+_INSIDE_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
 # A space that touches another white-space character, or the end of the text.
 _BLANK_RUN = re.compile(r" (?:\s|\Z)|\s |\A ")
 _BEFORE_SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
@@ -37,15 +38,6 @@ class Memo(dict):
         return value
 
 
-def word_hashes() -> Memo:
-    """64-bit fingerprints of words given as bytes."""
-    return Memo(xxhash.xxh3_64_intdigest)
-
-
-def hash_words(words: list[bytes], memo: Memo) -> np.ndarray:
-    return np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
-
-
 def mix64(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers so that nearby inputs give unrelated outputs."""
     with np.errstate(over="ignore"):
@@ -56,6 +48,49 @@ def mix64(values: np.ndarray) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
+class RollingHash:
+    """Fingerprints of all parts of a text from running sums of weighted bytes."""
+
+    def __init__(self, size: int = 1 << 20):
+        self.values = mix64(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
+        self._grow(size)
+
+    def _grow(self, size: int) -> None:
+        base = 0x9E3779B97F4A7C15
+        step, back = np.full(size, base, np.uint64), np.full(size, pow(base, -1, 1 << 64), np.uint64)
+        step[0] = back[0] = 1
+        self.weights, self.inverse = np.cumprod(step), np.cumprod(back)
+
+    def sums(self, text: np.ndarray) -> np.ndarray:
+        if len(text) >= len(self.weights):
+            self._grow(2 * len(text))
+        sums = np.zeros(len(text) + 1, np.uint64)
+        np.cumsum(self.values[text] * self.weights[: len(text)], out=sums[1:])
+        return sums
+
+    def spans(self, sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return mix64((sums[stops] - sums[starts]) * self.inverse[starts])
+
+    def words(self, text: bytes, segment: int = 1 << 19) -> np.ndarray:
+        """Fingerprints of the words that ``split_words`` finds, a segment of the text at a time."""
+        found, offset, size = [], 0, segment
+        while offset < len(text):
+            part = np.frombuffer(text, np.uint8, min(size, len(text) - offset), offset)
+            edges = np.flatnonzero(np.diff(_INSIDE_WORD[part], prepend=False, append=False))
+            starts, stops = edges[::2], edges[1::2]
+            if offset + len(part) < len(text) and len(starts) and stops[-1] == len(part):
+                # The last word may go on: the next segment starts with it.
+                if starts[-1] == 0:
+                    size *= 2
+                    continue
+                offset, starts, stops = offset + int(starts[-1]), starts[:-1], stops[:-1]
+            else:
+                offset += len(part)
+            found.append(self.spans(self.sums(part), starts, stops))
+            size = segment
+        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
 def split_words(text: str | None) -> list[bytes]:
     """Runs of characters other than space, tab, line feed, vertical tab, form feed and carriage return."""
     return (text or "").encode().split()
@@ -71,6 +106,15 @@ def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return spans
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    lowest, reach = values, 1
+    while 2 * reach <= width:
+        lowest = np.minimum(lowest[:-reach], lowest[reach:])
+        reach *= 2
+    count = len(values) - width + 1
+    return np.minimum(lowest[:count], lowest[width - reach : width - reach + count])
+
+
 class SpacedEncoder:
     """Token ids of whole texts from an encoder of short strings.
 

@@ -20,28 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.llm.common import (
+    RollingHash,
     binary_lists,
-    hash_words,
     mix64,
     other_columns,
     row_key,
     run_hashes,
     small_batches,
-    split_words,
     stored,
-    word_hashes,
 )
 from loglake.llm.components import connected_components
 
 PROBES = 40
 
 
-def shingle_set(text: str | None, width: int, memo) -> np.ndarray:
+def shingle_set(text: str | None, width: int, hashes: RollingHash) -> np.ndarray:
     """Sorted fingerprints of a text's distinct shingles; a shorter text is one shingle."""
-    words = split_words(None if text is None else text.encode().lower().decode())
-    if not words:
-        return np.zeros(0, np.uint64)
-    return np.unique(run_hashes(hash_words(words, memo), min(width, len(words))))
+    words = hashes.words((text or "").encode().lower())
+    return np.unique(run_hashes(words, min(width, len(words)))) if len(words) else words
 
 
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -70,11 +66,11 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(key, size, node, blocks) of every document; equal sets have the same node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = word_hashes()
+        hashes = RollingHash()
         for batch in small_batches(batches):
             sizes, nodes, blocks = [], [], []
             for text in batch.column(1).to_pylist():
-                shingles = shingle_set(text, width, memo)
+                shingles = shingle_set(text, width, hashes)
                 sizes.append(len(shingles))
                 nodes.append(int(mix64(shingles).sum(dtype=np.uint64).astype(np.int64)) if len(shingles) else None)
                 blocks.append(block_keys(shingles, percent).tobytes() if len(shingles) else b"")
@@ -95,13 +91,13 @@ def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     """The pairs (a, b) whose sets reach the similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, known, left = word_hashes(), None, np.zeros(0, np.uint64)
+        hashes, known, left = RollingHash(), None, np.zeros(0, np.uint64)
         for batch in small_batches(batches):
             keep = []
             for first, one, other in zip(*(column.to_pylist() for column in (batch["a"], batch["text_a"], batch["text_b"]))):
                 if first != known:
-                    known, left = first, shingle_set(one, width, memo)
-                right = shingle_set(other, width, memo)
+                    known, left = first, shingle_set(one, width, hashes)
+                right = shingle_set(other, width, hashes)
                 shared = len(np.intersect1d(left, right, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(left) + len(right) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))

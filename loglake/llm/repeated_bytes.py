@@ -12,6 +12,7 @@ are equal.  Each text is therefore sorted only where a repeat begins or ends.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -20,44 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglake.llm.common import mix64, other_columns, row_key, small_batches, stored
+from loglake.llm.common import RollingHash, other_columns, row_key, sliding_minimum, small_batches, stored
 
 TRIGGER_BYTES = 64
 MAX_PHRASE = 512
 SEGMENT = 1 << 20
-_BASE = 0x9E3779B97F4A7C15
 _PHRASES = "key long, start long, stop long, trigger long, phrase long, again boolean"
 
 
-class RollingHash:
-    """Hashes of all substrings of a text from running sums of weighted bytes."""
-
-    def __init__(self, limit: int):
-        step = np.full(limit, _BASE, np.uint64)
-        back = np.full(limit, pow(_BASE, -1, 1 << 64), np.uint64)
-        step[0] = back[0] = 1
-        self.weights = np.cumprod(step)
-        self.inverse = np.cumprod(back)
-        self.values = mix64(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
-
-    def sums(self, text: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(self.values[text] * self.weights[: len(text)], out=sums[1:])
-        return sums
-
-    def spans(self, sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        return mix64((sums[stops] - sums[starts]) * self.inverse[starts])
-
-
-def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    lowest, reach = values, 1
-    while 2 * reach <= width:
-        lowest = np.minimum(lowest[:-reach], lowest[reach:])
-        reach *= 2
-    count = len(values) - width + 1
-    return np.minimum(lowest[:count], lowest[width - reach : width - reach + count])
-
-
 def parse_phrases(text: bytes, length: int, hashes: RollingHash) -> Iterator[tuple[np.ndarray, ...]]:
     """(start, stop, trigger, phrase, again) of the phrases of a text, segment by segment.
 
@@ -85,19 +56,22 @@ def parse_phrases(text: bytes, length: int, hashes: RollingHash) -> Iterator[tup
         yield starts + offset, stops + offset, triggers, phrases, again
 
 
-def rank_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+def rank_strings(texts: list[bytes], length: int, hashes: RollingHash) -> tuple[np.ndarray, np.ndarray]:
     """Ranks of all strings of ``length`` bytes in the texts, by doubling the length compared.
 
-    Returns the ranks, text after text, and the number of strings per text.
-    Equal strings have equal ranks.
+    Pieces of a trigger's length are the letters that it starts from.  Returns the
+    ranks, text after text, and the number of strings per text.  Equal strings have
+    equal ranks.
     """
     sizes = np.array([len(text) for text in texts])
-    ranks, reach = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64), 1
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    reach = min(TRIGGER_BYTES, length)
+    at = np.arange(len(data) - reach + 1)
+    ranks = hashes.spans(hashes.sums(data), at, at + reach)
     while reach < length:
-        if reach > 4:  # up to four bytes, a string is its own rank
-            ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
         step = min(reach, length - reach)
-        ranks = (ranks[:-step] << np.uint64(8 * min(reach, 4))) | ranks[step:]
+        ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
+        ranks = (ranks[:-step] << np.uint64(32)) | ranks[step:]
         reach += step
     ends = np.cumsum(sizes)
     counts = np.maximum(sizes - length + 1, 0)
@@ -105,9 +79,14 @@ def rank_strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarra
     return ranks[whole], counts
 
 
+@cache
+def _hashes() -> RollingHash:
+    return RollingHash()
+
+
 def repeated_runs(phrases: pd.DataFrame, length: int) -> pd.DataFrame:
     """(phrase, start, stop): runs of strings that the given phrases hold more than once."""
-    ranks, counts = rank_strings([bytes(text) for text in phrases["text"]], length)
+    ranks, counts = rank_strings([bytes(text) for text in phrases["text"]], length, _hashes())
     _, inverse, times = np.unique(ranks, return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(ranks)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -139,7 +118,7 @@ def cut_spans(text: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[bytes
 
 def _parse(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = RollingHash(SEGMENT + length + 1)
+        hashes = _hashes()
         for batch in small_batches(batches):
             keys, columns = [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -165,7 +144,7 @@ def _slices(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return rows.select("p.trigger", "p.phrase", text.alias("text"))
 
 
-def find_repeats(docs: DataFrame, length: int, per_block: int = 4000, most_kinds: int = 20_000) -> DataFrame:
+def find_repeats(docs: DataFrame, length: int, per_block: int = 1000, most_kinds: int = 20_000) -> DataFrame:
     """(key, start, stop) spans that cover every string of ``length`` bytes occurring more than once.
 
     ``docs`` has key and bytes.  A trigger with more than ``most_kinds``

@@ -19,26 +19,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglake.llm.common import (
+    RollingHash,
     binary_lists,
-    hash_words,
     other_columns,
     row_key,
     run_hashes,
+    sliding_minimum,
     small_batches,
     split_words,
     stored,
-    word_hashes,
 )
 
 PHRASE_WORDS = 6
 SHARD_ROWS = 1000
 
 
-def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
+def anchors(hashes: np.ndarray, window: int) -> list[int]:
     """Where the anchors of all windows start."""
     phrases = run_hashes(hashes, PHRASE_WORDS)
-    views = np.lib.stride_tricks.sliding_window_view(phrases, window - PHRASE_WORDS + 1)
-    return np.unique(views.argmin(axis=1) + np.arange(len(views)))
+    width = window - PHRASE_WORDS + 1
+    lowest = sliding_minimum(phrases, width)
+    changes = np.flatnonzero(np.diff(lowest, prepend=~lowest[:1]))
+    return [at + int(phrases[at : at + width].argmin()) for at in changes.tolist()]
 
 
 def build_automaton(phrases: set[str]) -> ahocorasick.Automaton:
@@ -64,7 +66,7 @@ def candidate_windows(words: list[bytes], automaton: ahocorasick.Automaton, wind
 
 def _phrases(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = word_hashes()
+        hashes = RollingHash()
         for batch in small_batches(batches):
             keys, prints, phrases = [], [], []
             for key, text_print, text in zip(*(column.to_pylist() for column in batch.columns)):
@@ -73,7 +75,7 @@ def _phrases(docs: DataFrame, window: int) -> DataFrame:
                     continue
                 found = {
                     b" ".join(words[at : at + PHRASE_WORDS]).decode()
-                    for at in anchors(hash_words(words, memo), window).tolist()
+                    for at in anchors(hashes.words(text.encode()), window)
                 }
                 keys += [key] * len(found)
                 prints += [text_print] * len(found)
@@ -91,7 +93,7 @@ def _windows(located: DataFrame, window: int) -> DataFrame:
     """(key, doc_id, starts, prints) of the candidate windows of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = word_hashes()
+        hashes = RollingHash()
         for shard in small_batches(batches, SHARD_ROWS):
             keys, ids, texts, phrases = shard.columns
             automaton = build_automaton(set(phrases.flatten().to_pylist()))
@@ -100,7 +102,7 @@ def _windows(located: DataFrame, window: int) -> DataFrame:
                 words = split_words(text)
                 at = candidate_windows(words, automaton, window)
                 starts.append(at.astype("<i4").tobytes())
-                prints.append(run_hashes(hash_words(words, memo), window)[at].tobytes())
+                prints.append(run_hashes(hashes.words(text.encode()), window)[at].tobytes())
             lists = [binary_lists(starts, "<i4", pa.int32()), binary_lists(prints, "<i8", pa.int64())]
             yield pa.RecordBatch.from_arrays([keys, ids, *lists], ["key", "doc_id", "starts", "prints"])
 
@@ -114,7 +116,7 @@ def find_later_windows(docs: DataFrame, compared: DataFrame, window: int) -> Dat
     ``docs`` has key, doc_id and text; ``compared`` has the keys of one document
     per different text.
     """
-    phrases = _phrases(docs, window)
+    phrases = stored(_phrases(docs, window))
     recurring = phrases.groupBy("phrase").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a < b")
     listed = phrases.join(recurring.select("phrase"), "phrase").groupBy("key").agg(F.collect_set("phrase").alias("phrases"))
     listed = listed.join(compared, "key", "left_semi")
