@@ -6,8 +6,9 @@ block, so the number of differing blocks is at most the symmetric difference of
 sets.  Similar documents of one size band have fewer differences than there are
 blocks: some block must be equal, and the join on equal blocks finds the pair.
 
-Large sets have more equal blocks than are needed; ``PROBES`` blocks are joined,
-which leave out a pair at the threshold with a chance below one in a million.
+Large sets have more equal blocks than are needed, so ``PROBES`` blocks are joined.
+A pair at the threshold shares about a third of them or more; it has fewer than
+``SHARED`` in common, and is left out, with a chance below one in a million.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from loglake.llm.common import (
 from loglake.llm.components import connected_components
 
 PROBES = 40
+SHARED = 2
 
 
 def shingle_set(text: str | None, width: int, hashes: RollingHash) -> np.ndarray:
@@ -135,7 +137,8 @@ def find_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int) -
     apart = parts.where("part <> main").select("block", F.col("node").alias("x"), F.col("size").alias("size_x"), F.col("part").alias("part_x"))
     near = (100 * F.least("size", "size_x") >= percent * F.greatest("size", "size_x")) & (F.col("part") != F.col("part_x"))
     pairs = parts.join(apart, "block").where(near)
-    pairs = pairs.select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
+    pairs = pairs.select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b"))
+    pairs = pairs.groupBy("a", "b").count().where(F.col("count") >= SHARED).drop("count")
     return first.union(_verify(pairs, texts, width, percent))
 
 
