@@ -136,7 +136,8 @@ def find_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int) -
     parts = stored(parts.join(main.where("parts > 1").drop("parts"), "block"))
     apart = parts.where("part <> main").select("block", F.col("node").alias("x"), F.col("size").alias("size_x"), F.col("part").alias("part_x"))
     near = (100 * F.least("size", "size_x") >= percent * F.greatest("size", "size_x")) & (F.col("part") != F.col("part_x"))
-    pairs = parts.join(apart, "block").where(near)
+    once = (F.col("part") == F.col("main")) | (F.col("node") < F.col("x"))
+    pairs = parts.join(apart, "block").where(near & once)
     pairs = pairs.select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b"))
     pairs = pairs.groupBy("a", "b").count().where(F.col("count") >= SHARED).drop("count")
     return first.union(_verify(pairs, texts, width, percent))
