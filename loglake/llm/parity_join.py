@@ -34,6 +34,7 @@ from loglake.llm.components import connected_components
 
 PROBES = 40
 SHARED = 2
+LEADERS = 4
 
 
 def shingle_set(text: str | None, width: int, hashes: RollingHash) -> np.ndarray:
@@ -113,24 +114,28 @@ def find_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int) -
     """Links (a, b) between nodes that connect exactly what the similarity connects.
 
     Copies are one node.  Of all documents with an equal block only those in
-    different components need comparing: first each one with the leader that it
+    different components need comparing: first each one with a few leaders that it
     shares most blocks with, then what is still apart in any block.
     """
     nodes = sketches.where("node is not null").groupBy("node").agg(
         F.min("key").alias("key"), F.first("size").alias("size"), F.first("blocks").alias("blocks")
     )
     blocks = nodes.select("node", "size", F.explode("blocks").alias("block"))
-    shared = blocks.groupBy("block").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    members = stored(blocks.join(shared.drop("last"), "block"))
+    leaders = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(turn))) for turn in range(LEADERS)))
+    shared = blocks.groupBy("block").agg(leaders.alias("leaders"), F.min("node").alias("a"), F.max("node").alias("b"))
+    shared = shared.where("a < b").select("block", "leaders")
+    members = stored(blocks.join(shared, "block"))
     involved = nodes.select("node", "key").join(members.select("node").distinct(), "node", "left_semi")
     texts = stored(docs.join(involved, "key").select("node", "text").dropDuplicates(["node"]))
 
-    votes = members.where("leader < node").groupBy("node", "leader").count()
-    led = votes.groupBy("node").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader"))
-    first = stored(_verify(led.select(F.col("leader").alias("a"), F.col("node").alias("b")), texts, width, percent))
+    votes = members.select("node", F.posexplode("leaders").alias("turn", "leader")).where("leader <> node")
+    votes = votes.groupBy("node", "turn", "leader").count()
+    led = votes.groupBy("node", "turn").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+    led = led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    first = stored(_verify(led, texts, width, percent))
 
     roots = connected_components(first).withColumnRenamed("root", "part")
-    parts = members.join(roots, "node", "left").select("block", "node", "size", F.coalesce("part", "node").alias("part"))
+    parts = members.drop("leaders").join(roots, "node", "left").select("block", "node", "size", F.coalesce("part", "node").alias("part"))
     per_part = parts.groupBy("block", "part").count()
     main = per_part.groupBy("block").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
     parts = stored(parts.join(main.where("parts > 1").drop("parts"), "block"))
@@ -169,7 +174,7 @@ def join_similar(
     sketches = stored(_sketch(docs.select("key", "text"), width, percent))
     members = sketches.select("key", "size", "node").dropDuplicates(["key"])
     roots = connected_components(find_links(docs.select("key", "text"), sketches, width, percent))
-    labels = members.join(roots, "node", "left").select("key", "size", F.coalesce("root", "node").alias("root"))
+    labels = members.drop("leaders").join(roots, "node", "left").select("key", "size", F.coalesce("root", "node").alias("root"))
     rows = docs.drop("text").join(labels, "key")
     smallest = docs.select("key", "id").join(labels, "key").groupBy("root").agg(F.min("id").alias("smallest"))
     rows = rows.join(smallest, "root", "left")
