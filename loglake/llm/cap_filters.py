@@ -150,8 +150,8 @@ def _link(nodes: DataFrame, cosine: float) -> DataFrame:
 
     def passed(batches):
         for batch in batches:
-            batch["filters"] = list_filters(unit_rows(batch["embedding"]), total)
-            yield batch
+            for _, rows in batch.groupby("width"):
+                yield rows.assign(filters=list_filters(unit_rows(rows["embedding"]), total))
 
     schema = nodes.select("node", "weight", "width", "embedding").schema.add("filters", T.ArrayType(T.LongType()))
     listed = nodes.select("node", "weight", "width", "embedding").mapInPandas(passed, schema)
