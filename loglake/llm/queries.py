@@ -95,7 +95,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
     """A model learned from four of the five folds of labelled documents."""
     labels = read_table(spark, folder, "labels").where(_in_training_folds("doc_id")).select("doc_id", "toxic")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.train(docs.join(labels, "doc_id"))
+    return toxicity.train(docs, labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -213,19 +213,20 @@ def fit_weights(counts: np.ndarray, toxic: np.ndarray, toxic_share: float, round
     return weights[:-1], float(weights[-1])
 
 
-def train(labelled: DataFrame, per_label: int = 5000, text_col: str = "text", label_col: str = "toxic") -> Model:
-    """Learn hostile terms and weights from labelled texts (1 toxic, 0 not).
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 5000) -> Model:
+    """Learn hostile terms and weights from texts (doc_id, text) and their labels (doc_id, toxic: 1 or 0).
 
-    At most ``per_label`` texts of each label are used, those with the smallest
-    hashes.  Rows without a label take no part; without any labelled row the
-    built-in words and weights stand.
+    At most ``per_label`` documents of each label are used, those with the
+    smallest hashes of their ids.  Rows without an id or label take no part;
+    without any labelled document the built-in words and weights stand.
     """
-    rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{label_col}`").cast("int").alias("toxic"))
-    rows = rows.where("toxic in (0, 1)")
+    rows = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1) and doc_id is not null")
     sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
-    order = [F.xxhash64("text"), F.col("text")]
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     parts = [rows.where(F.col("toxic") == label).orderBy(*order).limit(per_label) for label in (0, 1)]
-    sample = _without_near_copies(parts[0].union(parts[1])).repartition(16).persist()
+    # The sample's size is bound by the limits, so the texts need not be moved to find it.
+    sample = docs.select("doc_id", "text").join(F.broadcast(parts[0].union(parts[1])), "doc_id")
+    sample = _without_near_copies(sample).repartition(16).persist()
     try:
         hostile = learn_hostile_terms(sample)
         kept = [T.StructField("toxic", T.IntegerType())]

@@ -254,9 +254,11 @@ def test_toxicity_depends_on_the_clause_and_learns_words(spark):
     rng = random.Random(1)
     clean = [(" ".join(f"w{rng.randrange(500)}" for _ in range(30)), 0) for _ in range(150)]
     toxic = [(f"{text} you grolf{at}", 1) for at, (text, _) in enumerate(clean[:60])]
-    model = toxicity.train(spark.createDataFrame(clean[60:] + toxic + [("unlabelled", None)], "text string, toxic int"))
+    rows = [(at, *row) for at, row in enumerate(clean[60:] + toxic + [("unlabelled", None)])]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled.drop("toxic"), labelled.drop("text"))
     texts = ["You are a grolfin", "you idiot, you moron", "He said you are no idiot", "a fine day", "", None]
     scored = toxicity.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
     scores = [row["score"] for row in sorted(scored, key=lambda row: row["doc_id"])]
     assert min(scores[:2]) > 0.5 > max(scores[2:])
-    assert toxicity.train(spark.createDataFrame([], "text string, toxic int")).bias == toxicity.BIAS
+    assert toxicity.train(labelled.drop("toxic"), labelled.drop("text").limit(0)).bias == toxicity.BIAS
