@@ -29,11 +29,14 @@ HLL_LG_K = 12
 
 
 def hourly_source_sketches(logs: DataFrame) -> DataFrame:
-    """(event_hour, sources_sketch, exact_rows) with an HLL sketch of non-NULL src_ip."""
+    """(event_hour, sources_sketch, exact_rows) with an HLL sketch of non-NULL src_ip.
+
+    The sketch skips empty strings, so every address gets a prefix; '' counts as one.
+    """
     return (
         logs.where(F.col("src_ip").isNotNull())
         .groupBy(hour_floor("event_time").alias("event_hour"))
-        .agg(F.hll_sketch_agg("src_ip", HLL_LG_K).alias("sources_sketch"), F.count(F.lit(1)).alias("exact_rows"))
+        .agg(F.hll_sketch_agg(F.concat(F.lit("s"), "src_ip"), HLL_LG_K).alias("sources_sketch"), F.count(F.lit(1)).alias("exact_rows"))
     )
 
 

@@ -148,6 +148,8 @@ def mart_summary(spark: SparkSession, mart_root: str, start: str, end: str) -> D
     for name in MART_NAMES:
         df = read_if_exists(spark, f"{mart_root}/{name}")
         if df is None:
+            parts.append(spark.range(1).select(F.lit(name).alias("mart"), F.lit(0).cast("bigint").alias("row_count"),
+                                               F.lit(0).cast("bigint").alias("total")))
             continue
         rows = marts.scan_interval(df, start, end, time_col="event_hour")
         parts.append(
@@ -227,8 +229,11 @@ def repair_late_hours(raw: DataFrame, mart_root: str, start: str, end: str, grac
                       now=None) -> DataFrame:
     """Find hours of [start, end) that late rows touched and recompute the marts for them.
 
-    Returns the late-hour report (event_hour, late_rows, latest_arrival).
+    Returns the late-hour report (event_hour, late_rows, latest_arrival); a
+    mart that could not be written is an error.
     """
     report = checkpointed(late_hours(marts.scan_interval(raw, start, end), grace_hours))
-    backfill_marts(raw, mart_root, report.select("event_hour"), now=now)
+    result = backfill_marts(raw, mart_root, report.select("event_hour"), now=now)
+    if result.failed:
+        raise RuntimeError(f"mart repair failed: {result.failed}")
     return report

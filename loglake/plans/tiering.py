@@ -30,7 +30,7 @@ def tier_summary(spark: SparkSession, hot_path: str, archive_path: str) -> DataF
     parts = []
     for tier, path in (("hot", hot_path), ("archive", archive_path)):
         parts.append(
-            spark.read.parquet(path).groupBy("event_date").agg(F.count(F.lit(1)).alias("row_count"))
+            spark.read.schema("event_date date").parquet(path).groupBy("event_date").agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(tier).alias("tier"), "event_date", "row_count")
         )
     return parts[0].unionByName(parts[1])

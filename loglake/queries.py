@@ -20,7 +20,7 @@ from loglake.operators.records import parse_json_records, render_log_lines, to_j
 from loglake.plans import export, ingest, refresh, tiering
 from loglake.plans.quality import quality_gate_report
 from loglake.plans.storage import append_raw, write_partitions
-from loglake.schemas import EVENT_COLUMNS, EVENT_FIELDS, MART_KEYS, MART_VALUES
+from loglake.schemas import DEAD_LETTERS, EVENT_COLUMNS, EVENT_FIELDS, MART_KEYS, MART_VALUES
 from loglake.session import run_dir
 from loglake.sources.tables import read_raw_table, read_table
 
@@ -51,7 +51,8 @@ def _write_mart(spark, name, computed):
     if result.failed:
         raise RuntimeError(f"mart write failed: {result.failed}")
     columns = [*MART_KEYS[name], *MART_VALUES[name]]
-    return spark.read.parquet(f"{root}/{name}").select(*columns)
+    # A period without rows leaves no file to take the schema from.
+    return spark.read.schema(computed.select(*columns).schema).parquet(f"{root}/{name}")
 
 
 def hourly_device_stats(spark, folder):
@@ -294,7 +295,7 @@ def ingest_log_lines(spark, folder):
 
 def write_dead_letters(spark, folder):
     root = _ingest_lines_run(spark, folder)
-    dead = spark.read.parquet(f"{root}/dead_letters")
+    dead = spark.read.schema(DEAD_LETTERS).parquet(f"{root}/dead_letters")
     return dead.select("letter_id", "payload", "payload_format", "reason")
 
 
@@ -399,8 +400,8 @@ def upsert_top_talkers(spark, folder):
     root = run_dir(spark, "upsert_top_talkers")
     target = f"{root}/hourly_top_talkers"
     raw = _span(spark, folder)
-    cut = F.lit("2026-03-03 00:00:00").cast("timestamp_ntz")
-    first = marts.hourly_top_talkers(raw.where(F.col("created_at") < F.to_utc_timestamp(cut, "UTC")))
+    cut = F.lit("2026-03-03T00:00:00Z").cast("timestamp")
+    first = marts.hourly_top_talkers(raw.where(F.col("created_at") < cut))
     keys, values = ["event_hour", "src_ip"], ["event_count", "rank_no"]
     refresh.upsert_mart(spark, first, target, keys, values)
     refresh.upsert_mart(spark, marts.hourly_top_talkers(raw), target, keys, values)
