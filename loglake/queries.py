@@ -22,7 +22,7 @@ from loglake.plans.quality import quality_gate_report
 from loglake.plans.storage import append_raw, write_partitions
 from loglake.schemas import DEAD_LETTERS, EVENT_COLUMNS, EVENT_FIELDS, MART_KEYS, MART_VALUES
 from loglake.session import run_dir
-from loglake.sources.tables import read_raw_table, read_table
+from loglake.sources.tables import read_if_exists, read_raw_table, read_table
 
 # The week covered by the event tables: [start, end), zone-less.
 SPAN_START = "2026-02-26 00:00:00"
@@ -52,7 +52,8 @@ def _write_mart(spark, name, computed):
         raise RuntimeError(f"mart write failed: {result.failed}")
     columns = [*MART_KEYS[name], *MART_VALUES[name]]
     # A period without rows leaves no file to take the schema from.
-    return spark.read.schema(computed.select(*columns).schema).parquet(f"{root}/{name}")
+    stored = read_if_exists(spark, f"{root}/{name}")
+    return (computed.limit(0) if stored is None else stored).select(*columns)
 
 
 def hourly_device_stats(spark, folder):
