@@ -9,6 +9,10 @@ blocks: some block must be equal, and the join on equal blocks finds the pair.
 Large sets have more equal blocks than are needed, so ``PROBES`` blocks are joined.
 A pair at the threshold shares about a third of them or more; it has fewer than
 ``SHARED`` in common, and is left out, with a chance below one in a million.
+
+A finer sketch has one parity bit per hash value.  Its Hamming distance is again at
+most the symmetric difference, so pairs further apart than the similarity allows are
+discarded by their sketches, and only the rest are compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -34,7 +38,6 @@ from loglake.llm.components import connected_components
 
 PROBES = 40
 SHARED = 2
-LEADERS = 4
 
 
 def shingle_set(text: str | None, width: int, hashes: RollingHash) -> np.ndarray:
@@ -65,29 +68,74 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """The parity of the shingles at each of 2 to 4 bits per shingle, a power of two in all."""
+    width = max(8, 2 << (len(shingles) - 1).bit_length())
+    places = (mix64(~shingles) & np.uint64(width - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=width).astype(np.uint8) & 1).tobytes()
+
+
+def least_differences(ones: list[bytes], others: list[bytes]) -> np.ndarray:
+    """Lower bounds of the symmetric differences of pairs of sets from their parity bits.
+
+    All sketches of a list have the same length.  The longer ones are folded to
+    the length of the shorter: places that fall together have the XOR of their parities.
+    """
+    width = min(len(ones[0]), len(others[0]))
+    left, right = (
+        np.bitwise_xor.reduce(np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1, width), axis=1)
+        for bits in (ones, others)
+    )
+    return np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
+
+
 def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(key, size, node, blocks) of every document; equal sets have the same node."""
+    """(key, size, node, blocks, bits) of every document; equal sets have the same node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = RollingHash()
         for batch in small_batches(batches):
-            sizes, nodes, blocks = [], [], []
+            sizes, nodes, blocks, bits = [], [], [], []
             for text in batch.column(1).to_pylist():
                 shingles = shingle_set(text, width, hashes)
                 sizes.append(len(shingles))
                 nodes.append(int(mix64(shingles).sum(dtype=np.uint64).astype(np.int64)) if len(shingles) else None)
                 blocks.append(block_keys(shingles, percent).tobytes() if len(shingles) else b"")
+                bits.append(parity_bits(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(nodes, pa.int64()),
                     binary_lists(blocks, "<i8", pa.int64()),
+                    pa.array(bits, pa.binary()),
                 ],
-                ["key", "size", "node", "blocks"],
+                ["key", "size", "node", "blocks", "bits"],
             )
 
-    return docs.select("key", "text").mapInArrow(run, "key long, size long, node long, blocks array<long>")
+    return docs.select("key", "text").mapInArrow(run, "key long, size long, node long, blocks array<long>, bits binary")
+
+
+def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose parity bits leave the similarity possible."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 1000):
+            ones, others = (np.array(batch[name].to_pylist(), object) for name in ("bits_a", "bits_b"))
+            lengths = np.array([[len(one), len(other)] for one, other in zip(ones, others)])
+            apart = np.zeros(len(ones), np.int64)
+            for pair in np.unique(lengths, axis=0):
+                rows = np.flatnonzero((lengths == pair).all(axis=1))
+                apart[rows] = least_differences(list(ones[rows]), list(others[rows]))
+            # Sets of n shingles together that differ in d share (n - d) / 2 of a union of (n + d) / 2.
+            both = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
+            keep = (100 + percent) * apart <= (100 - percent) * both
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    for end in ("a", "b"):
+        side = sketches.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("bits").alias(f"bits_{end}"))
+        pairs = pairs.join(side, end)
+    return pairs.mapInArrow(run, "a long, b long")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -110,32 +158,37 @@ def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _vote(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node with the leader that it meets in most blocks."""
+    votes = members.select("block", "node").join(leaders, "block").where("leader <> node")
+    chosen = votes.groupBy("node", "leader").count().groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+    return chosen.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+
+
 def find_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between nodes that connect exactly what the similarity connects.
 
     Copies are one node.  Of all documents with an equal block only those in
-    different components need comparing: first each one with a few leaders that it
-    shares most blocks with, then what is still apart in any block.
+    different components need comparing.  So each one is compared first with the
+    hub of its blocks, the document whose blocks are the most common: the edited
+    copies of a text are often closer to it than to each other.  What is still
+    apart is then compared in all blocks.
     """
     nodes = sketches.where("node is not null").groupBy("node").agg(
-        F.min("key").alias("key"), F.first("size").alias("size"), F.first("blocks").alias("blocks")
+        F.min("key").alias("key"), F.first("size").alias("size"), F.first("blocks").alias("blocks"), F.first("bits").alias("bits")
     )
     blocks = nodes.select("node", "size", F.explode("blocks").alias("block"))
-    leaders = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(turn))) for turn in range(LEADERS)))
-    shared = blocks.groupBy("block").agg(leaders.alias("leaders"), F.min("node").alias("a"), F.max("node").alias("b"))
-    shared = shared.where("a < b").select("block", "leaders")
+    shared = blocks.groupBy("block").agg(F.count("*").alias("common")).where("common > 1")
     members = stored(blocks.join(shared, "block"))
-    involved = nodes.select("node", "key").join(members.select("node").distinct(), "node", "left_semi")
-    texts = stored(docs.join(involved, "key").select("node", "text").dropDuplicates(["node"]))
+    involved = stored(nodes.drop("blocks").join(members.select("node").distinct(), "node", "left_semi"))
+    texts = stored(docs.join(involved.select("node", "key"), "key").select("node", "text").dropDuplicates(["node"]))
 
-    votes = members.select("node", F.posexplode("leaders").alias("turn", "leader")).where("leader <> node")
-    votes = votes.groupBy("node", "turn", "leader").count()
-    led = votes.groupBy("node", "turn").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-    led = led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-    first = stored(_verify(led, texts, width, percent))
+    score = members.groupBy("node").agg(F.sum("common").alias("score"))
+    hubs = members.join(score, "node").groupBy("block").agg(F.max_by("node", F.struct("score", "node")).alias("leader"))
+    first = stored(_verify(_close(_vote(members, hubs), involved, percent), texts, width, percent))
 
     roots = connected_components(first).withColumnRenamed("root", "part")
-    parts = members.drop("leaders").join(roots, "node", "left").select("block", "node", "size", F.coalesce("part", "node").alias("part"))
+    parts = members.drop("common").join(roots, "node", "left").withColumn("part", F.coalesce("part", "node"))
     per_part = parts.groupBy("block", "part").count()
     main = per_part.groupBy("block").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
     parts = stored(parts.join(main.where("parts > 1").drop("parts"), "block"))
@@ -145,7 +198,7 @@ def find_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int) -
     pairs = parts.join(apart, "block").where(near & once)
     pairs = pairs.select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b"))
     pairs = pairs.groupBy("a", "b").count().where(F.col("count") >= SHARED).drop("count")
-    return first.union(_verify(pairs, texts, width, percent))
+    return first.union(_verify(stored(_close(pairs, involved, percent)), texts, width, percent))
 
 
 def join_similar(
@@ -174,7 +227,7 @@ def join_similar(
     sketches = stored(_sketch(docs.select("key", "text"), width, percent))
     members = sketches.select("key", "size", "node").dropDuplicates(["key"])
     roots = connected_components(find_links(docs.select("key", "text"), sketches, width, percent))
-    labels = members.drop("leaders").join(roots, "node", "left").select("key", "size", F.coalesce("root", "node").alias("root"))
+    labels = members.join(roots, "node", "left").select("key", "size", F.coalesce("root", "node").alias("root"))
     rows = docs.drop("text").join(labels, "key")
     smallest = docs.select("key", "id").join(labels, "key").groupBy("root").agg(F.min("id").alias("smallest"))
     rows = rows.join(smallest, "root", "left")

@@ -170,6 +170,32 @@ def test_similar_documents_match_brute_force(docs, texts):
         assert (row["n_shingles"], row["component_id"]) == (len(sets[number]), expected[number] * 3 + 1)
 
 
+def test_parity_bits_never_exceed_the_symmetric_difference():
+    rng = np.random.default_rng(5)
+    for size in (1, 2, 7, 100, 1000):
+        one = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        for kept, added in ((size, 0), (size // 2, 3), (0, 3 * size)):
+            other = np.unique(np.append(one[:kept], rng.integers(0, 2**63, added, dtype=np.uint64)))
+            if len(other):
+                bits = [[parity_join.parity_bits(part)] for part in (one, other)]
+                least = parity_join.least_differences(*bits)[0]
+                assert least <= len(np.setxor1d(one, other))
+                assert least > 0 or kept == size or size < 10
+
+
+def test_edited_copies_link_through_their_original(spark):
+    rng = np.random.default_rng(6)
+    original = [f"word{at}" for at in range(200)]
+    texts = [" ".join(original)]
+    for turn in range(40):
+        edited = list(original)
+        for at in rng.choice(200, 5, replace=False):
+            edited[at] = f"edit{turn}"
+        texts.append(" ".join(edited))
+    rows = parity_join.join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row["component_id"] for row in rows} == {0}
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 16))
