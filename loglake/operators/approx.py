@@ -5,24 +5,16 @@
   from hourly sketches with the same error bound.
 * Count quantiles: ``percentile_approx`` (Greenwald-Khanna) over per-source
   counts, rank error 1/accuracy.
-* Heavy hitters: two passes.  Each task finds its local heavy keys with a
-  vectorised per-partition count; a key holding at least phi of a day's rows
-  holds at least phi of that day's rows in some partition, so the union of
-  local candidates contains every global heavy hitter.  The candidate set is
-  bounded (at most 1/phi per day per partition) and broadcast; a second scan
-  counts candidates exactly.  No task ever holds a day's full key set.
+* Heavy hitters: sources are counted per day with partial aggregation, which
+  spills instead of growing, and only those with a share of phi are kept.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loglake.functions.time import date_of, hour_floor
-from loglake.operators.joins import broadcast_if_small
-from loglake.session import checkpointed
 
 # lgConfigK of the HLL sketches: 2^12 buckets, relative standard error ~1.6%.
 HLL_LG_K = 12
@@ -72,42 +64,10 @@ def source_count_quantiles(logs: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-_CANDIDATE_SCHEMA = T.StructType(
-    [T.StructField("event_date", T.DateType()), T.StructField("src_ip", T.StringType())]
-)
-
-
-def _local_heavy(phi: float):
-    def find(batches):
-        parts = [b for b in batches]
-        if not parts:
-            return
-        frame = pd.concat(parts, ignore_index=True)
-        if frame.empty:
-            return
-        counts = frame.groupby(["event_date", "src_ip"], sort=False).size().rename("n").reset_index()
-        totals = counts.groupby("event_date")["n"].transform("sum")
-        yield counts.loc[counts["n"] >= phi * totals, ["event_date", "src_ip"]]
-
-    return find
-
-
 def heavy_hitters_daily(logs: DataFrame, phi: float = 0.01) -> DataFrame:
-    """(event_date, src_ip, est_count) for sources with at least ``phi`` of their day's rows.
-
-    Counts of the reported sources are exact.
-    """
+    """(event_date, src_ip, est_count) for sources with at least ``phi`` of their day's rows; counts are exact."""
     rows = logs.where(F.col("src_ip").isNotNull()).select(date_of("event_time").alias("event_date"), "src_ip")
-    candidates = rows.mapInPandas(_local_heavy(phi), _CANDIDATE_SCHEMA).distinct()
-    candidates = broadcast_if_small(checkpointed(candidates))
-    totals = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("_day_rows"))
-    counted = (
-        rows.join(candidates, ["event_date", "src_ip"], "left_semi")
-        .groupBy("event_date", "src_ip")
-        .agg(F.count(F.lit(1)).alias("est_count"))
-    )
-    return (
-        counted.join(totals, "event_date")
-        .where(F.col("est_count") >= F.lit(phi) * F.col("_day_rows"))
-        .select("event_date", "src_ip", "est_count")
-    )
+    counted = rows.groupBy("event_date", "src_ip").agg(F.count(F.lit(1)).alias("est_count"))
+    totals = counted.groupBy("event_date").agg(F.sum("est_count").alias("_day_rows"))
+    heavy = counted.join(totals, "event_date").where(F.col("est_count") >= F.lit(phi) * F.col("_day_rows"))
+    return heavy.select("event_date", "src_ip", "est_count")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.time import hour_floor
-from loglake.operators.joins import broadcast_if_small
+from loglake.operators.marts import scan_interval
 from loglake.plans.storage import write_partitions
 from loglake.session import checkpointed
 
@@ -30,9 +32,12 @@ def quality_gate_report(mart: DataFrame, raw: DataFrame, table_name: str = "publ
         mart.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum(F.col("_n") - 1).alias("duplicate_key"))
     )
     mart_hours = mart.where(hour.isNotNull()).groupBy("event_hour").agg(F.sum("event_count").alias("_mart_total"))
-    hours = broadcast_if_small(mart_hours.select("event_hour"))
+    hours = mart_hours.select("event_hour")
+    first, last = hours.agg(F.min("event_hour"), F.max("event_hour")).first()
+    # Plain bounds reach the parquet reader, which skips the history that the mart does not cover.
+    covered = raw.where(F.lit(False)) if first is None else scan_interval(raw, str(first), str(last + timedelta(hours=1)))
     raw_hours = (
-        raw.where(F.col("device_name").isNotNull() & F.col("event_type").isNotNull())
+        covered.where(F.col("device_name").isNotNull() & F.col("event_type").isNotNull())
         .select(hour_floor("event_time").alias("event_hour"))
         .join(hours, "event_hour", "left_semi")
         .groupBy("event_hour")
@@ -55,17 +60,14 @@ def quality_gate_report(mart: DataFrame, raw: DataFrame, table_name: str = "publ
     return stacked.select(F.lit(table_name).alias("table_name"), "check_name", "violations")
 
 
-class QualityGateError(RuntimeError):
-    pass
-
-
 def publish_if_clean(mart: DataFrame, raw: DataFrame, target: str) -> DataFrame:
-    """Write the mart only when every check passes; otherwise raise and write nothing."""
+    """Write the mart only when every check passes, and return the report of the checks.
+
+    Any violation leaves the target as it was.
+    """
     report = checkpointed(quality_gate_report(mart, raw))
-    failing = report.where(F.col("violations") > 0).collect()
-    if failing:
-        raise QualityGateError("quality gate blocked the write: " + ", ".join(f"{r.check_name}={r.violations}" for r in failing))
-    write_partitions(mart.withColumn("event_date", F.to_date("event_hour")), target, ["event_date"])
+    if report.where("violations > 0").isEmpty():
+        write_partitions(mart.withColumn("event_date", F.to_date("event_hour")), target, ["event_date"])
     return report
 
 

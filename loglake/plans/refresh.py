@@ -28,6 +28,9 @@ from loglake.session import checkpointed
 
 MART_NAMES = tuple(MART_KEYS)
 
+# The only raw columns that the four marts are made from.
+MART_INPUTS = ("event_time", "device_name", "event_type", "src_ip")
+
 
 def compute_marts(events: DataFrame, min_count: int = 1, rules: str = "shipped", k: int = 10) -> dict[str, DataFrame]:
     """The four hourly marts over already-scanned events."""
@@ -114,9 +117,9 @@ def upsert_mart(spark: SparkSession, updates: DataFrame, target: str, keys: list
     Only the dates the updates touch are rewritten.  Update rows with a NULL
     key refuse the whole write.
     """
+    updates = checkpointed(updates)
     if null_key_count(updates, keys):
         raise ValueError(f"refused: update rows with a NULL key in {keys}")
-    updates = checkpointed(updates)
     dates = [r[0] for r in updates.select(F.to_date(keys[0]).alias("d")).distinct().collect()]
     current = read_if_exists(spark, target)
     if current is None:
@@ -134,7 +137,7 @@ def refresh_marts(raw: DataFrame, mart_root: str, start: str, end: str, mode: st
     """The hourly job: compute and write all four marts for [start, end)."""
     check_hour_bounds(start, end)
     spark = raw.sparkSession
-    scanned = marts.scan_interval(raw, start, end).persist(StorageLevel.MEMORY_AND_DISK)
+    scanned = marts.scan_interval(raw, start, end).select(*MART_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         computed = compute_marts(scanned, min_count, rules)
         return write_marts(spark, computed, mart_root, interval_hours(spark, start, end), mode, now)
@@ -215,7 +218,7 @@ def backfill_marts(raw: DataFrame, mart_root: str, hours: DataFrame, mode: str =
             scan = scan.where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
         scan = scan.withColumn("_hour", marts.hour_floor("event_time")).join(
             broadcast_if_small(hours.withColumnRenamed("event_hour", "_hour")), "_hour", "left_semi"
-        ).drop("_hour").persist(StorageLevel.MEMORY_AND_DISK)
+        ).select(*MART_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             computed = compute_marts(scan, min_count, rules)
             return write_marts(spark, computed, mart_root, hours, mode, now)
@@ -225,6 +228,29 @@ def backfill_marts(raw: DataFrame, mart_root: str, hours: DataFrame, mode: str =
         hours.unpersist()
 
 
+def run_backfill_requests(requests: DataFrame, raw: DataFrame, mart_root: str, refused_target: str) -> DataFrame:
+    """Backfill the hours of all valid requests; refuse the others and store them with their reason.
+
+    Returns one row per request: request_id, status ('done', 'bad_interval' or
+    'not_on_hour'), and the hours and raw events of its interval, 0 if refused.
+    """
+    reason = F.col("invalid_reason")
+    status = F.when(reason.isNull(), "done").when(reason == "off_hour", "not_on_hour").otherwise("bad_interval")
+    judged = checkpointed(validate_requests(requests).withColumn("status", status))
+    judged.where("status <> 'done'").drop("invalid_reason").write.mode("overwrite").parquet(refused_target)
+    result = backfill_marts(raw, mart_root, requested_hours(requests))
+    if result.failed:
+        raise RuntimeError(f"mart writes failed: {result.failed}")
+    done = judged.where("status = 'done'").select(
+        "request_id",
+        F.explode(F.expr("sequence(interval_start, interval_end - INTERVAL 1 HOUR, INTERVAL 1 HOUR)")).alias("event_hour"),
+    )
+    per_hour = raw.groupBy(marts.hour_floor("event_time").alias("event_hour")).agg(F.count(F.lit(1)).alias("n"))
+    sums = done.join(per_hour, "event_hour", "left").groupBy("request_id").agg(F.count(F.lit(1)).alias("hours"), F.sum("n").alias("events"))
+    filled = (F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("hours", "events"))
+    return judged.join(sums, "request_id", "left").select("request_id", "status", *filled)
+
+
 def repair_late_hours(raw: DataFrame, mart_root: str, start: str, end: str, grace_hours: int = 2,
                       now=None) -> DataFrame:
     """Find hours of [start, end) that late rows touched and recompute the marts for them.

@@ -13,14 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.sources.tables import read_if_exists
+from loglake.schemas import DEAD_LETTERS, RAW_TABLE
 from loglake.session import checkpointed
+from loglake.sources.tables import read_if_exists
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Dynamic partition overwrite: partitions present in ``df`` are replaced, others kept."""
+    """Dynamic partition overwrite: partitions present in ``df`` are replaced, others kept.
+
+    Rows are brought together by partition first, so each gets few files;
+    adaptive execution spreads a large partition over several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *(F.col(name) for name in partition_cols))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -29,7 +35,7 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
 
 def clear_partitions(spark: SparkSession, path: str, column: str, values: list[str], schema) -> None:
     """Overwrite each named partition with no rows (its old files are replaced)."""
-    data_schema = type(schema)([f for f in schema.fields if f.name != column])
+    data_schema = type(schema)([f for f in schema.fields if f.name not in (column, "event_date")])
     nothing = spark.createDataFrame([], data_schema)
     for value in values:
         nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
@@ -37,18 +43,27 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values: list[s
         )
 
 
-def append_raw(events: DataFrame, target: str) -> None:
-    """Append typed events to the raw table, partitioned by event date and load.
+def append_raw(events: DataFrame, target: str, load_id: int) -> None:
+    """Append one load of typed events to the raw table, partitioned by event date and load.
 
-    Identical events are separate rows and are never deduplicated.  The same
-    ``load_id`` written again replaces its own partitions instead of adding.
+    Identical events are separate rows and are never deduplicated.  The rows of
+    an earlier attempt at the same load go first, also on dates that the load no
+    longer has; an attempt that breaks off is made good by the next one.
     """
-    out = events.withColumn("event_date", F.to_date("event_time"))
+    spark = events.sparkSession
+    earlier = read_if_exists(spark, f"{target}/event_date=*/load_id={load_id}", RAW_TABLE, base_path=target)
+    if earlier is not None:
+        for row in earlier.select(F.to_date("event_time").alias("day")).distinct().collect():
+            clear_partitions(spark, f"{target}/event_date={row['day']}", "load_id", [str(load_id)], RAW_TABLE)
+    out = events.withColumn("load_id", F.lit(load_id).cast("bigint")).withColumn("event_date", F.to_date("event_time"))
     write_partitions(out, target, ["event_date", "load_id"])
 
 
-def write_dead_letters(rejected: DataFrame, target: str) -> None:
-    """Store refused payloads with their reason, partitioned by batch."""
+def write_dead_letters(rejected: DataFrame, target: str, batch_id: int) -> None:
+    """Store the refused payloads of a batch with their reason, in place of those of an earlier attempt."""
+    spark = rejected.sparkSession
+    if read_if_exists(spark, f"{target}/batch_id={batch_id}", DEAD_LETTERS) is not None:
+        clear_partitions(spark, target, "batch_id", [str(batch_id)], DEAD_LETTERS)
     write_partitions(rejected, target, ["batch_id"])
 
 

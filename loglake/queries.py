@@ -18,7 +18,7 @@ from loglake.operators.parsing import extract_fields, label_lines
 from loglake.operators.partitioning import spread_rows
 from loglake.operators.records import parse_json_records, render_log_lines, to_json_records
 from loglake.plans import export, ingest, refresh, tiering
-from loglake.plans.quality import quality_gate_report
+from loglake.plans.quality import publish_if_clean
 from loglake.plans.storage import append_raw, write_partitions
 from loglake.schemas import DEAD_LETTERS, EVENT_COLUMNS, EVENT_FIELDS, MART_KEYS, MART_VALUES
 from loglake.session import run_dir
@@ -197,7 +197,7 @@ def port_scan_sources(spark, folder):
 
 def device_silence_hours(spark, folder):
     return analytics.device_silence_hours(
-        _logs(spark, folder), read_table(spark, folder, "device_lookup"), SPAN_START, SPAN_END
+        _span(spark, folder), read_table(spark, folder, "device_lookup"), SPAN_START, SPAN_END
     )
 
 
@@ -369,6 +369,14 @@ def backfill_marts(spark, folder):
     )
 
 
+def run_backfill_requests(spark, folder):
+    """What became of each backfill request, after the marts of all valid ones were recomputed."""
+    root = run_dir(spark, "run_backfill_requests")
+    _seed_device_mart(spark, folder, root)
+    requests = read_table(spark, folder, "backfill_requests")
+    return refresh.run_backfill_requests(requests, _logs(spark, folder), root, f"{root}/refused_requests")
+
+
 def repair_late_hours(spark, folder):
     root = run_dir(spark, "repair_late_hours")
     return refresh.repair_late_hours(_logs(spark, folder), root, SPAN_START, SPAN_END)
@@ -410,7 +418,9 @@ def upsert_top_talkers(spark, folder):
 
 
 def quality_gate(spark, folder):
-    return quality_gate_report(read_table(spark, folder, "published_device_stats"), _logs(spark, folder))
+    """Publish the device mart again if it passes every check; the report says why it did not."""
+    target = f"{run_dir(spark, 'quality_gate')}/published_device_stats"
+    return publish_if_clean(read_table(spark, folder, "published_device_stats"), _logs(spark, folder), target)
 
 
 def tier_logs(spark, folder):
@@ -432,7 +442,7 @@ def append_raw_idempotent(spark, folder):
     target = f"{run_dir(spark, 'append_raw_idempotent')}/network_logs"
     events = _logs(spark, folder).select(*EVENT_COLUMNS)
     for _ in range(2):
-        append_raw(events.withColumn("load_id", F.lit(7).cast("bigint")), target)
+        append_raw(events, target, load_id=7)
     return read_raw_table(spark, target).select(*EVENT_COLUMNS)
 
 

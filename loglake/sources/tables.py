@@ -20,13 +20,16 @@ def read_network_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per newline-ended UTF-8 line of the landed text files under ``path``."""
-    return spark.read.text(path)
+    return spark.read.text(path, lineSep="\n")
 
 
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """Read a parquet table, or None when nothing was written there yet."""
+def read_if_exists(spark: SparkSession, path: str, schema=None, base_path: str | None = None) -> DataFrame | None:
+    """Read a parquet table, or None when nothing was written there yet.
+
+    ``base_path`` names the table when ``path`` is only some of its partitions.
+    """
     try:
-        reader = spark.read
+        reader = spark.read if base_path is None else spark.read.option("basePath", base_path)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)

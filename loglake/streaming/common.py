@@ -7,11 +7,8 @@ and it was stored no later than ``delay`` past the end of its hour
 rule depends only on the row's own times, so a stream and a batch over the
 same rows agree; later rows are left to the late-data repair.
 
-State is bounded by a watermark on the event hour.  Because the counting rule
-is applied explicitly, the watermark only has to be generous enough never to
-drop a row the rule keeps: with rows arriving in stored order, that holds
-when the watermark delay is at least ``1 hour + delay + max_skew``, where
-``max_skew`` bounds how far a device clock may run ahead of the store.
+No watermark is involved: one device clock that runs ahead would move it past
+the rows of all others.  The marts keep the counts of every trigger instead.
 """
 
 from __future__ import annotations
@@ -38,13 +35,8 @@ def minutes(text: str) -> int:
     return int(number) * factor
 
 
-def counted_rows(events: DataFrame, start: str, end: str, delay: str = "10 minutes",
-                 max_skew: str = "60 minutes") -> DataFrame:
-    """Rows that count toward the hourly marts, with ``event_hour`` and a watermarked ``_hour_ts``.
-
-    ``_hour_ts`` is the event hour as a UTC instant; the watermark on it
-    lets Spark drop the state of hours that no counted row can reach anymore.
-    """
+def counted_rows(events: DataFrame, start: str, end: str, delay: str = "10 minutes") -> DataFrame:
+    """Rows that count toward the hourly marts, with their ``event_hour``."""
     deadline = hour_instant_utc("event_time") + F.make_dt_interval(
         F.lit(0), F.lit(1), F.lit(minutes(delay)), F.lit(0)
     )
@@ -52,6 +44,5 @@ def counted_rows(events: DataFrame, start: str, end: str, delay: str = "10 minut
         (F.col("event_time") >= ntz(start))
         & (F.col("event_time") < ntz(end))
         & (F.col("created_at") <= deadline)
-    ).select("*", hour_floor("event_time").alias("event_hour"), hour_instant_utc("event_time").alias("_hour_ts"))
-    hold = 60 + minutes(delay) + minutes(max_skew)
-    return kept.withWatermark("_hour_ts", f"{hold} minutes")
+    )
+    return kept.select("*", hour_floor("event_time").alias("event_hour"))

@@ -1,16 +1,15 @@
 """Event-time marts and alerts kept current from the raw event stream.
 
-Each job is one streaming aggregation in update mode: after every trigger the
-changed keys carry their full running count, and ``foreachBatch`` merges
-them into the mart table by key (overwrite, never add).  A replayed trigger
-re-emits the same counts, so the merge is idempotent; the checkpoint keeps
-the aggregation state, so a restart resumes without double counting.  The
-top-talker job also stores the running per-source counts and re-ranks only
-the hours a trigger touched.
+Every trigger counts its own rows and stores the counts in partitions of its
+own; the hours it touched are then summed over all triggers and published.  A
+replayed trigger overwrites its partitions, so nothing counts twice, and a
+late row is added whenever it comes, whatever the clocks of other devices say.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,69 +18,68 @@ from loglake.functions.devices import THREAT_TYPES
 from loglake.operators.marts import rank_top
 from loglake.plans.refresh import upsert_mart
 from loglake.plans.storage import replace_hours, write_partitions
+from loglake.session import checkpointed
 from loglake.sources.tables import read_if_exists
 from loglake.streaming.common import counted_rows
-from loglake.session import checkpointed
-
 
-def _start(agg: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handler)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
 
+def _keep_counts(rows: DataFrame, keys: list[str], value: str, counts_target: str, checkpoint: str,
+                 publish: Callable, trigger: dict | None) -> StreamingQuery:
+    """Count ``rows`` by ``keys`` over all triggers.
 
-def device_stats_counts(events: DataFrame, start: str, end: str, delay: str = "10 minutes") -> DataFrame:
-    """Running (event_hour, device_name, event_type, event_count) over the counted rows."""
-    rows = counted_rows(events, start, end, delay).where(
-        F.col("device_name").isNotNull() & F.col("event_type").isNotNull()
-    )
-    return rows.groupBy(
-        "_hour_ts",
-        "event_hour",
-        F.lower("device_name").alias("device_name"),
-        F.upper("event_type").alias("event_type"),
-    ).agg(F.count(F.lit(1)).alias("event_count"))
-
-
-def threat_counts(events: DataFrame, start: str, end: str, delay: str = "10 minutes", types=THREAT_TYPES) -> DataFrame:
-    """Running (event_hour, src_ip, event_type, occurrence_count) of counted threat rows."""
-    rows = counted_rows(events, start, end, delay).where(
-        F.upper("event_type").isin(list(types)) & F.col("src_ip").isNotNull()
-    )
-    return rows.groupBy("_hour_ts", "event_hour", "src_ip", F.upper("event_type").alias("event_type")).agg(
-        F.count(F.lit(1)).alias("occurrence_count")
-    )
-
-
-def source_counts(events: DataFrame, start: str, end: str, delay: str = "10 minutes", types=None) -> DataFrame:
-    """Running (event_hour, src_ip, event_count) of counted rows, optionally of some event types only."""
-    rows = counted_rows(events, start, end, delay).where(F.col("src_ip").isNotNull())
-    if types is not None:
-        rows = rows.where(F.upper("event_type").isin(list(types)))
-    return rows.groupBy("_hour_ts", "event_hour", "src_ip").agg(F.count(F.lit(1)).alias("event_count"))
-
+    After each trigger ``publish(totals, hours, dates, batch_id)`` gets the
+    full counts of the hours that the trigger touched.
+    """
 
-def _merge_into(target: str, keys: list[str], values: list[str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_mart(batch.sparkSession, batch.drop("_hour_ts"), target, keys, values)
+        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(value))
+        counts = checkpointed(
+            counts.select("*", F.to_date("event_hour").alias("event_date"), F.lit(batch_id).alias("trigger"))
+        )
+        dates = sorted(row[0].isoformat() for row in counts.select("event_date").distinct().collect())
+        if not dates:
+            return
+        write_partitions(counts, counts_target, ["event_date", "trigger"])
+        hours = checkpointed(counts.select("event_hour").distinct())
+        stored = batch.sparkSession.read.option("basePath", counts_target).parquet(
+            *(f"{counts_target}/event_date={date}" for date in dates)
+        )
+        totals = stored.join(hours, "event_hour", "left_semi").groupBy(*keys).agg(F.sum(value).alias(value))
+        publish(totals, hours, dates, batch_id)
 
-    return handle
+    writer = rows.select(*keys).writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def stream_hourly_device_stats(events: DataFrame, target: str, checkpoint: str, start: str, end: str,
                                delay: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
     """Keep the device activity mart at ``target`` current by event time."""
-    agg = device_stats_counts(events, start, end, delay)
-    handler = _merge_into(target, ["event_hour", "device_name", "event_type"], ["event_count"])
-    return _start(agg, handler, checkpoint, trigger)
+    rows = counted_rows(events, start, end, delay).where("device_name is not null and event_type is not null")
+    rows = rows.select("event_hour", F.lower("device_name").alias("device_name"), F.upper("event_type").alias("event_type"))
+    keys = ["event_hour", "device_name", "event_type"]
+
+    def publish(totals, hours, dates, batch_id):
+        upsert_mart(totals.sparkSession, totals, target, keys, ["event_count"])
+
+    return _keep_counts(rows, keys, "event_count", f"{target}_by_trigger", checkpoint, publish, trigger)
+
+
+def _threat_rows(events: DataFrame, start: str, end: str, delay: str, types) -> DataFrame:
+    rows = counted_rows(events, start, end, delay).where("src_ip is not null")
+    rows = rows.select("event_hour", "src_ip", F.upper("event_type").alias("event_type"))
+    return rows.where(F.col("event_type").isin(list(types)))
 
 
 def stream_threat_candidates(events: DataFrame, target: str, checkpoint: str, start: str, end: str,
                              delay: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
     """Keep the threat candidate mart (threshold 1) at ``target`` current by event time."""
-    agg = threat_counts(events, start, end, delay)
-    handler = _merge_into(target, ["event_hour", "src_ip", "event_type"], ["occurrence_count"])
-    return _start(agg, handler, checkpoint, trigger)
+    keys = ["event_hour", "src_ip", "event_type"]
+
+    def publish(totals, hours, dates, batch_id):
+        upsert_mart(totals.sparkSession, totals, target, keys, ["occurrence_count"])
+
+    rows = _threat_rows(events, start, end, delay, THREAT_TYPES)
+    return _keep_counts(rows, keys, "occurrence_count", f"{target}_by_trigger", checkpoint, publish, trigger)
 
 
 def stream_top_talkers(events: DataFrame, target: str, counts_target: str, checkpoint: str, start: str,
@@ -89,28 +87,15 @@ def stream_top_talkers(events: DataFrame, target: str, counts_target: str, check
                        trigger: dict | None = None) -> StreamingQuery:
     """Keep the hourly top-k ranking at ``target`` current.
 
-    Running per-source counts are merged into ``counts_target``; then every
-    hour the trigger touched is re-ranked from the stored counts and replaces
-    that hour in the ranking, so an address that fell out of the top k loses
-    its row.
+    Every hour a trigger touched is ranked anew from the counts in
+    ``counts_target``, so an address that fell out of the top k loses its row.
     """
-    agg = source_counts(events, start, end, delay)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        counts = batch.drop("_hour_ts")
-        upsert_mart(spark, counts, counts_target, ["event_hour", "src_ip"], ["event_count"])
-        touched = checkpointed(counts.select("event_hour").distinct())
-        dates = sorted({r[0].isoformat() for r in touched.select(F.to_date("event_hour")).distinct().collect()})
-        if not dates:
-            return
-        stored = spark.read.parquet(counts_target).where(
-            F.col("event_date").isin([F.lit(d).cast("date") for d in dates])
-        ).join(F.broadcast(touched), "event_hour", "left_semi")
-        ranked = rank_top(stored.select("event_hour", "src_ip", "event_count"), "event_hour", k)
-        replace_hours(spark, ranked, target, touched, dates)
+    def publish(totals, hours, dates, batch_id):
+        replace_hours(totals.sparkSession, rank_top(totals, "event_hour", k), target, hours, dates)
 
-    return _start(agg, handle, checkpoint, trigger)
+    rows = counted_rows(events, start, end, delay).where("src_ip is not null")
+    return _keep_counts(rows, ["event_hour", "src_ip"], "event_count", counts_target, checkpoint, publish, trigger)
 
 
 def stream_threat_alerts(events: DataFrame, target: str, checkpoint: str, start: str, end: str,
@@ -123,18 +108,11 @@ def stream_threat_alerts(events: DataFrame, target: str, checkpoint: str, start:
     ``threat_events``.  A replayed trigger finds its own alerts and keeps their
     first batch, so no alert is raised twice.
     """
-    agg = source_counts(events, start, end, delay, types)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        reached = checkpointed(
-            batch.where(F.col("event_count") >= min_total).select(
-                "event_hour", "src_ip", F.col("event_count").alias("_new")
-            )
-        )
-        dates = sorted({r[0].isoformat() for r in reached.select(F.to_date("event_hour")).distinct().collect()})
-        if not dates:
-            return
+    def publish(totals, hours, dates, batch_id):
+        spark = totals.sparkSession
+        reached = totals.where(F.col("event_count") >= min_total)
+        reached = reached.select("event_hour", "src_ip", F.col("event_count").alias("_new"))
         current = read_if_exists(spark, target)
         if current is None:
             current = spark.createDataFrame(
@@ -152,7 +130,8 @@ def stream_threat_alerts(events: DataFrame, target: str, checkpoint: str, start:
         )
         write_partitions(checkpointed(merged.withColumn("event_date", F.to_date("event_hour"))), target, ["event_date"])
 
-    return _start(agg, handle, checkpoint, trigger)
+    rows = _threat_rows(events, start, end, delay, types)
+    return _keep_counts(rows, ["event_hour", "src_ip"], "event_count", f"{target}_by_trigger", checkpoint, publish, trigger)
 
 
 SEVERE_TYPES = ("PROCESS_STOP",)

@@ -23,8 +23,8 @@ def test_catalog_tables_read_what_the_jobs_wrote(spark, tmp_path):
     assert all(spark.table(n).count() == 0 for n in names)
 
     logs = q._logs(spark, data_dir("sf0.001"))
-    events = logs.select(*EVENT_COLUMNS, "device_type", "created_at").withColumn("load_id", F.lit(3).cast("bigint"))
-    append_raw(events, f"{location}/network_logs")
+    events = logs.select(*EVENT_COLUMNS, "device_type", "created_at")
+    append_raw(events, f"{location}/network_logs", load_id=3)
     result = refresh.refresh_marts(logs, location, q.SPAN_START, q.SPAN_END)
     assert not result.failed
 
