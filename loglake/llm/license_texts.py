@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -45,11 +48,55 @@ ZERO_BSD = ISC.replace(
     "granted, provided that the above copyright notice and this permission notice appear in all copies.", "granted."
 )
 
-FULL_TEXTS = {
-    "MIT": ["MIT License\n\n" + MIT, MIT],
-    "ISC": ["ISC License\n\n" + ISC, ISC],
-    "BSD-2-Clause": ["BSD 2-Clause License\n\n" + BSD_2, BSD_2],
-    "0BSD": ["BSD Zero Clause License\n\n" + ZERO_BSD, ZERO_BSD],
+BSD_3 = BSD_2.replace(
+    "\n\nTHIS SOFTWARE",
+    """
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+
+THIS SOFTWARE""",
+)
+
+# Short texts, and the titles that they usually stand under.
+SHORT_TEXTS = {
+    "MIT": (MIT, ["MIT License", "MIT License (MIT)", "MIT License (Expat)", "Expat License"]),
+    "ISC": (ISC, ["ISC License", "ISC License (ISC)"]),
+    "0BSD": (ZERO_BSD, ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"]),
+    "BSD-2-Clause": (
+        BSD_2,
+        ["BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License"],
+    ),
+    "BSD-3-Clause": (
+        BSD_3,
+        ["BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "Modified BSD License", "BSD License"],
+    ),
+}
+
+# Long texts bring their titles along, and lie in this folder as <license_id>.txt.
+LONG_TEXTS = "full_texts"
+
+# What texts say in one of several ways: each is replaced by each other one.
+WORDINGS = {
+    "ISC": [["modify, and/or distribute", "modify, and distribute"]],
+    "GPL-2.0": [
+        [
+            "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+            "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+            "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+            "675 Mass Ave, Cambridge, MA 02139, USA",
+        ],
+        ["GNU Lesser General", "GNU Library General"],
+    ],
+    "GPL-3.0": [["gnu.org/licenses/why-not-lgpl.html", "gnu.org/philosophy/why-not-lgpl.html"]],
+    # The line is filled in, and then left out of comparisons, or stays as it is.
+    "Apache-2.0": [["Copyright [yyyy] [name of copyright owner]", ""]],
+} | {
+    license_id: [
+        ["COPYRIGHT HOLDERS AND CONTRIBUTORS", "REGENTS AND CONTRIBUTORS", "AUTHOR AND CONTRIBUTORS"],
+        ["COPYRIGHT HOLDER OR CONTRIBUTORS", "COPYRIGHT HOLDERS OR CONTRIBUTORS", "REGENTS OR CONTRIBUTORS", "AUTHOR OR CONTRIBUTORS"],
+    ]
+    for license_id in ("BSD-2-Clause", "BSD-3-Clause")
 }
 
 NAMES = {
@@ -75,15 +122,81 @@ SUBJECTS = ["", "This work is ", "This file is ", "This document is ", "This sof
 VERBS = ["Licensed under", "Released under", "Distributed under", "Published under"]
 
 
+# Standard headers name their licence across line breaks; these words of them tell which one it is.
+HEADERS = {
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+} | {
+    license_id: [
+        f"under the terms of the GNU {kind} Public License as published by the Free Software Foundation, either version {version} of the License",
+        f"under the terms of the GNU {kind} Public License as published by the Free Software Foundation, version {version}",
+        f"under the terms of the GNU {kind} Public License version {version} as published by the Free Software Foundation",
+        f"under the terms of the GNU {kind} Public License, version {version}, as published by the Free Software Foundation",
+    ]
+    for license_id, kind, version in [
+        ("GPL-2.0", "General", 2),
+        ("GPL-3.0", "General", 3),
+        ("LGPL-3.0", "Lesser General", 3),
+        ("AGPL-3.0", "Affero General", 3),
+    ]
+}
+
+
+def _short_texts() -> list[tuple[str, str]]:
+    """Each text with and without a title and a reservation of rights, and with its conditions numbered or not."""
+    return [
+        (license_id, f"{start}{title}\n\n{reserved}\n\n{text}")
+        for license_id, (numbered, titles) in SHORT_TEXTS.items()
+        for text in dict.fromkeys([numbered, re.sub(r"(?m)^\d\. ", "* ", numbered)])
+        for start, title in [("", ""), *((start, title) for title in titles for start in ("", "The "))]
+        for reserved in ("", "All rights reserved.")
+    ]
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """Each text as published, and without what is not part of its terms."""
+    texts = []
+    for file in resources.files(__package__).joinpath(LONG_TEXTS).iterdir():
+        license_id, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        texts.append((license_id, text))
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        if end:
+            texts += [(license_id, terms + end), (license_id, terms)]
+        parts = text.split("\n" + "=" * 71 + "\n")
+        if len(parts) == 4:
+            title, _, terms, _ = parts
+            texts += [(license_id, terms), (license_id, title + "\n" + terms)]
+        texts.append((license_id, text.removeprefix("Creative Commons Legal Code")))
+    return texts
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """(license_id, text) of every licence with a known text, in all of its wordings."""
+    texts = _short_texts() + _long_texts()
+    for changed, choices in WORDINGS.items():
+        for wordings in choices:
+            texts += [
+                (license_id, text.replace(wordings[0], other))
+                for license_id, text in texts
+                if license_id == changed and wordings[0] in text
+                for other in wordings[1:]
+            ]
+    return list(dict.fromkeys(texts))
+
+
 def known_texts() -> list[tuple[str, str]]:
     """(license_id, text) of every full text, and of every notice that one subject, verb and name make."""
-    texts = [(license_id, text) for license_id, versions in FULL_TEXTS.items() for text in versions]
     notices = [
-        (license_id, f"{subject}{verb} {article}{name}.")
+        (license_id, f"{subject}{verb} {article}{name}{term}.")
         for license_id, names in NAMES.items()
         for name in names
         for subject in SUBJECTS
         for verb in VERBS
         for article in ("the ", "")
+        for term in ("", ' (the "License")')
     ]
-    return texts + notices
+    return full_texts() + notices
+
+
+def headers() -> list[tuple[str, str]]:
+    """(license_id, words) of the standard headers."""
+    return [(license_id, words) for license_id, versions in HEADERS.items() for words in versions]

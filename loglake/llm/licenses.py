@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.llm.common import other_columns, row_key
-from loglake.llm.license_texts import known_texts
+from loglake.llm.license_texts import headers, known_texts
 
 # Patterns of equivalent spellings in lower-case text, and what stands for them.
 SPELLINGS = {
@@ -20,6 +20,9 @@ SPELLINGS = {
     r"\b(?:version |ver\.? ?|v)(?=\d)": "version ",
     r"\bhttps?://": "",
 }
+# The holder's name inside a condition, in canonical text, and what stands for it.
+HOLDER = r"\bneither the names? of (?:[^ ]+ ){1,30}?nor the names? of (?:its |any |the )?contributors"
+ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
 # A line that only says who holds the copyright.
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}©]*(?:copyright\b|\(c\)|©)(?=[^\n]*(?:\d{4}|\(c\)|©))[^\n]*$"
 
@@ -28,7 +31,8 @@ def canonical(text: Column) -> Column:
     """Lower case without copyright lines and punctuation, in one spelling, with single spaces."""
     plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
     plain = reduce(lambda column, item: F.regexp_replace(column, item[0], item[1]), SPELLINGS.items(), plain)
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(plain, HOLDER, ANY_HOLDER)
 
 
 def find_licenses(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -36,7 +40,9 @@ def find_licenses(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     text_digest is the SHA-256 of the canonical text, and text_license the licence
     whose whole text has that digest.  ``notices`` lists, in order, the licences
-    named by a line of the text that is a complete notice.  A null text has a null
+    named by a line of the text that is a complete notice, or by a standard header,
+    however its lines are broken.  Licences that end with their own header as an
+    example have that notice too.  A null text has a null
     digest; no match gives a null licence and an empty list.  The text itself is
     not returned; columns with the names of the added ones are replaced.
     """
@@ -55,9 +61,12 @@ def find_licenses(df: DataFrame, text_col: str = "text") -> DataFrame:
     lines = lines.withColumn("digest", F.sha2(canonical(F.col("line")), 256))
     notices = lines.join(known, "digest").groupBy("key").agg(F.sort_array(F.collect_set("license_id")).alias("notices"))
 
-    whole = rows.select("row", "key", F.sha2(canonical(F.col("text")), 256).alias("text_digest"))
+    # The words of a header run over several lines, so they are looked up in the whole text.
+    words = spark.createDataFrame(headers(), "license_id string, words string").select("license_id", canonical(F.col("words")).alias("words"))
+    whole = rows.select("row", "key", canonical(F.col("text")).alias("plain"))
+    named = F.array(*(F.when(F.contains(F.concat("plain", F.lit(" ")), F.lit(f"{row['words']} ")), row["license_id"]) for row in words.collect()))
+    whole = whole.select("row", "key", F.sha2("plain", 256).alias("text_digest"), F.array_compact(named).alias("named"))
     whole = whole.join(known.withColumnRenamed("digest", "text_digest"), "text_digest", "left")
     none = F.array().cast("array<string>")
-    return whole.join(notices, "key", "left").select(
-        "row.*", "text_digest", F.col("license_id").alias("text_license"), F.coalesce("notices", none).alias("notices")
-    )
+    found = F.sort_array(F.array_union(F.coalesce("notices", none), F.coalesce("named", none)))
+    return whole.join(notices, "key", "left").select("row.*", "text_digest", F.col("license_id").alias("text_license"), found.alias("notices"))

@@ -16,6 +16,7 @@ from loglake.llm import (
     bpe,
     cap_filters,
     inner_product,
+    license_texts,
     licenses,
     packing,
     parity_join,
@@ -275,6 +276,28 @@ def test_licenses_are_found_in_any_usual_spelling(spark):
     assert rows == {0: ("MIT", []), 1: (None, ["GPL-3.0", "MIT"]), 2: (None, []), 3: (None, []), 4: (None, [])}
 
 
+def test_long_licenses_titles_and_standard_headers_are_found(spark):
+    texts = dict(license_texts.full_texts())
+    bsd = license_texts.BSD_3.replace("the copyright holder nor", "Some Company, Inc. nor")
+    gpl = """/* This program is free software: you can redistribute it and/or modify
+     * it under the terms of the GNU General Public License as published by
+     * the Free Software Foundation, either version 3 of the License, or
+     * (at your option) any later version. */"""
+    cases = [
+        ("The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n\n" + license_texts.MIT, "MIT", []),
+        ("Copyright 2020 Some Company, Inc. All rights reserved.\n\n" + bsd, "BSD-3-Clause", []),
+        ('# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file', None, ["Apache-2.0"]),
+        (gpl, None, ["GPL-3.0"]),
+    ]
+    for license_id in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"):
+        cases.append((texts[license_id], license_id, None))
+    frame = spark.createDataFrame([(at, case[0]) for at, case in enumerate(cases)], "doc_id long, text string")
+    for row in licenses.find_licenses(frame).collect():
+        _, license_id, notices = cases[row["doc_id"]]
+        assert row["text_license"] == license_id
+        assert notices is None or row["notices"] == notices
+
+
 def test_toxicity_depends_on_the_clause_and_learns_words(spark):
     # Made-up labelled texts; "grolf..." is an invented insult.
     rng = random.Random(1)
