@@ -25,10 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that five-word shingles link at a similarity of 0.75.
 
-    The one with the smallest doc_id stays, and documents without an id do.
+    The one with the smallest doc_id stays; repeated and missing ids leave one row as well.
     """
-    joined = parity_join.join_similar(docs, width=5, percent=75, keep_text=True)
-    return joined.where("doc_id is null or doc_id = component_id").select(*docs.columns)
+    return parity_join.keep_one_of_similar(docs, width=5, percent=75)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

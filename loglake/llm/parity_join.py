@@ -201,17 +201,24 @@ def find_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int) -
     return first.union(_verify(stored(_close(pairs, involved, percent)), texts, width, percent))
 
 
+def _label(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(key, size, root) of every different key; linked documents have the same root, and those without words none."""
+    sketches = stored(_sketch(docs, width, percent))
+    members = sketches.select("key", "size", "node").dropDuplicates(["key"])
+    roots = connected_components(find_links(docs, sketches, width, percent))
+    return members.join(roots, "node", "left").select("key", "size", F.coalesce("root", "node").alias("root"))
+
+
 def join_similar(
     df: DataFrame,
     width: int = 5,
     percent: int = 75,
     id_col: str = "doc_id",
     text_col: str = "text",
-    keep_text: bool = False,
 ) -> DataFrame:
     """Add n_shingles and component_id, the smallest id that a document reaches by links.
 
-    The text itself is returned only with ``keep_text``, as it need not be moved otherwise.
+    The text itself is not returned, as it need not be moved.
 
     Words are runs of characters other than ASCII white space, with A-Z in lower
     case; a document's set holds its distinct shingles of ``width`` words, or all
@@ -220,16 +227,33 @@ def join_similar(
     linked with nothing; its component is its own id.  Columns named
     n_shingles or component_id are replaced.
     """
-    left_out = ["n_shingles", "component_id"] + ([] if keep_text else [text_col])
-    kept = [f"`{field.name}`" for field in other_columns(df, *left_out)]
+    kept = [f"`{field.name}`" for field in other_columns(df, text_col, "n_shingles", "component_id")]
     docs = df.select(F.struct(*kept).alias("row"), F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     docs = docs.withColumn("key", row_key("id", "text"))
-    sketches = stored(_sketch(docs.select("key", "text"), width, percent))
-    members = sketches.select("key", "size", "node").dropDuplicates(["key"])
-    roots = connected_components(find_links(docs.select("key", "text"), sketches, width, percent))
-    labels = members.join(roots, "node", "left").select("key", "size", F.coalesce("root", "node").alias("root"))
+    labels = _label(docs.select("key", "text"), width, percent)
     rows = docs.drop("text").join(labels, "key")
     smallest = docs.select("key", "id").join(labels, "key").groupBy("root").agg(F.min("id").alias("smallest"))
     rows = rows.join(smallest, "root", "left")
     component = F.when(F.col("size") > 0, F.col("smallest")).otherwise(F.col("id"))
     return rows.select("row.*", F.col("size").alias("n_shingles"), component.alias("component_id"))
+
+
+def keep_one_of_similar(
+    df: DataFrame, width: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row of each group of documents that ``join_similar`` links, with all of its columns.
+
+    The row with the smallest id stays, and one without an id only where none has
+    any.  Rows that share the id are told apart by their content, and of rows that
+    are equal throughout one stays.  Texts without words are linked with nothing,
+    so only such equal rows are dropped among them.
+    """
+    names = [f"`{name}`" for name in df.columns]
+    docs = df.select(F.struct(*names).alias("row"), F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    docs = docs.select("row", "id", "text", row_key("id", "text").alias("key"), row_key("row").alias("copy"))
+    labels = _label(docs.select("key", "text"), width, percent)
+    group = F.coalesce("root", "copy")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "copy")
+    first = docs.select("key", "id", "copy").join(labels, "key").groupBy(group).agg(F.min(order).alias("first"))
+    # Equal rows become one before they meet, so that no task gets all of them.
+    return docs.select("copy", "row").dropDuplicates(["copy"]).join(first.select("first.copy"), "copy", "left_semi").select("row.*")

@@ -21,3 +21,15 @@ def test_pipeline_stages_keep_the_document_columns(spark, small_dir):
         assert left.columns == docs.columns and 0 < left.count() <= before
     placed = corpus_pipeline.run(spark, small_dir)
     assert placed.select("doc_id").distinct().count() == left.count()
+
+
+def test_one_row_of_similar_documents_stays_whatever_their_ids(spark, small_dir):
+    one, other, third = (" ".join(f"{name}{at}" for at in range(60)) for name in "abc")
+    rows = [(7, one, "x"), (7, one, "x"), (7, one, "y"), (9, one + " end", "x"), (None, one, "x")]
+    rows += [(7, other, "x"), (None, third, "x"), (None, third, "x"), (None, third + " end", "x")]
+    rows += [(1, "", "x"), (1, "", "x"), (2, "", "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, small_dir)
+    assert left.columns == docs.columns
+    found = sorted((row["doc_id"] or 0, (row["text"] or "")[:2]) for row in left.collect())
+    assert found == [(0, ""), (0, "c0"), (1, ""), (2, ""), (7, "a0"), (7, "b0")]
