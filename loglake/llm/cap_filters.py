@@ -6,6 +6,10 @@ half of the components, so that few codewords give many filters, and the passed
 ones are listed from the halves' products without trying all.  Close vectors pass
 common filters with near certainty.  Vectors are joined on filters, and every pair
 that meets is checked by its cosine in double precision.
+
+More vectors need more filters, of which each vector still passes equally many, so
+a single code misses more pairs.  The number of codes therefore grows until a pair
+right at the wanted cosine is missed by all of them with a chance of at most ``MISSED``.
 """
 
 from __future__ import annotations
@@ -20,7 +24,9 @@ from loglake.llm.common import other_columns, stored
 from loglake.llm.components import connected_components
 from loglake.llm.inner_product import finite
 
-CODES = 3
+LEAST_CODES = 3
+MISSED = 3e-7
+SAMPLE_PAIRS = 20_000
 FILTERS_PER_CODE = 8
 FILTER_ROWS = 200
 CELL_ROWS = 2000
@@ -60,10 +66,31 @@ class ProductCode:
         return np.take_along_axis(numbers, best, 1)
 
 
-def list_filters(vectors: np.ndarray, rows: int) -> list[list[int]]:
+def missed_by_one_code(rows: int, dimensions: int, cosine: float) -> float:
+    """The share of random pairs with the given cosine that pass no common filter of a code."""
+    random = np.random.default_rng([rows, dimensions])
+    code, missed = ProductCode(0, dimensions, rows), 0
+    for _ in range(0, SAMPLE_PAIRS, 100):
+        ones, others = random.standard_normal((2, 100, dimensions))
+        ones /= np.linalg.norm(ones, axis=1, keepdims=True)
+        others -= (others * ones).sum(axis=1, keepdims=True) * ones
+        others /= np.maximum(np.linalg.norm(others, axis=1, keepdims=True), 1e-12)
+        others = cosine * ones + np.sqrt(max(1 - cosine**2, 0)) * others
+        common = code.passed(ones)[:, :, None] == code.passed(others)[:, None, :]
+        missed += 100 - int(common.any(axis=(1, 2)).sum())
+    # One more of each kind keeps the share between 0 and 1.
+    return (missed + 1) / (SAMPLE_PAIRS + 2)
+
+
+def count_codes(rows: int, dimensions: int, cosine: float) -> int:
+    """How many codes miss a pair at the cosine with a chance of at most ``MISSED`` together."""
+    return max(LEAST_CODES, int(np.ceil(np.log(MISSED) / np.log(missed_by_one_code(rows, dimensions, cosine)))))
+
+
+def list_filters(vectors: np.ndarray, rows: int, codes: int) -> list[list[int]]:
     """The numbers of all filters that each of the unit vectors passes, in order."""
-    codes = (ProductCode(number, vectors.shape[1], rows) for number in range(CODES))
-    passed = [code.passed(vectors) * CODES + number for number, code in enumerate(codes)]
+    books = (ProductCode(number, vectors.shape[1], rows) for number in range(codes))
+    passed = [book.passed(vectors) * codes + number for number, book in enumerate(books)]
     return np.sort(np.concatenate(passed, axis=1), axis=1).tolist()
 
 
@@ -147,17 +174,19 @@ def _cells(members: DataFrame) -> DataFrame:
 def _link(nodes: DataFrame, cosine: float) -> DataFrame:
     """(node, links, label) from every filter in which a vector has links."""
     total = nodes.count()
+    # Every task has to number the filters alike, so the codes are counted here.
+    codes = {row["width"]: count_codes(total, row["width"], cosine) for row in nodes.select("width").distinct().collect()}
 
     def passed(batches):
         for batch in batches:
-            for _, rows in batch.groupby("width"):
-                yield rows.assign(filters=list_filters(unit_rows(rows["embedding"]), total))
+            for width, rows in batch.groupby("width"):
+                yield rows.assign(filters=list_filters(unit_rows(rows["embedding"]), total, codes[width]))
 
     schema = nodes.select("node", "weight", "width", "embedding").schema.add("filters", T.ArrayType(T.LongType()))
     listed = nodes.select("node", "weight", "width", "embedding").mapInPandas(passed, schema)
     members = stored(listed).select("*", F.explode("filters").alias("filter"))
     cells = _cells(members)
-    tasks = 1 + total * CODES * FILTERS_PER_CODE // (10 * CELL_ROWS)
+    tasks = 1 + total * max(codes.values(), default=0) * FILTERS_PER_CODE // (10 * CELL_ROWS)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = [compare_cell(cell, key[0], cosine) for key, cell in rows.groupby(["filter", "low", "high", "width"]) if len(cell) > 1]

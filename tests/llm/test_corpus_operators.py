@@ -216,6 +216,18 @@ def test_near_vectors_match_brute_force(spark):
         assert (row["n_links"], row["component_id"], row["kept"]) == (*wanted, wanted[1] == at)
 
 
+def test_hardly_any_pair_is_missed_whatever_the_cosine_and_size(spark):
+    rng = np.random.default_rng(7)
+    ones, others = np.linalg.qr(rng.standard_normal((2000, 128, 2)))[0].transpose(2, 0, 1)
+    vectors = np.concatenate([ones, 0.51 * ones + np.sqrt(1 - 0.51**2) * others])
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {row["vec_id"]: row["component_id"] for row in cap_filters.link_near_vectors(frame, cosine=0.5).collect()}
+    assert found == {at: at % 2000 for at in range(4000)}
+    for rows in (1000, 10**7):
+        missed = cap_filters.missed_by_one_code(rows, 64, 0.95)
+        assert missed ** cap_filters.count_codes(rows, 64, 0.95) <= cap_filters.MISSED
+
+
 def test_crowded_filters_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(cap_filters, "CELL_ROWS", 10)
     rng = np.random.default_rng(4)
