@@ -4,9 +4,13 @@ Every string of ``length`` bytes has a trigger: its piece of 64 bytes with the
 smallest rolling hash.  Neighbouring strings mostly share one, and a maximal
 stretch that does is a phrase.  The distinct phrases form a dictionary and the
 documents are a parse over it.  A phrase that occurs twice is repeated as a whole.
-The phrases that share only their trigger with others are sorted together: the
-order of the strings inside them, a suffix array cut off at ``length``, shows which
-are equal.  Each text is therefore sorted only where a repeat begins or ends.
+The phrases that share only their trigger with others are compared string by
+string: equal strings get equal ranks, which start from hashes of their pieces.
+Each text is therefore compared in detail only where a repeat begins or ends.
+
+Equal strings are found by grouping hashed phrases and strings.  There is no suffix
+array of the parse and no order of the whole corpus: removal only needs to know which
+strings of one length are equal, and a grouping tells that without a global sort.
 """
 
 from __future__ import annotations
