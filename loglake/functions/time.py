@@ -94,3 +94,15 @@ def hour_index(c: Column | str, origin: str) -> Column:
 def hour_at(origin: str, index: Column) -> Column:
     """The zone-less hour ``index`` hours after ``origin``."""
     return ntz(origin) + F.make_dt_interval(F.lit(0), index.cast("int"), F.lit(0), F.lit(0))
+
+
+def seconds_of(c: Column | str) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a zone-less time, fractions cut off."""
+    c = F.col(c) if isinstance(c, str) else c
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
+def whole_seconds(interval: Column) -> Column:
+    """An interval of days to seconds as a whole number of seconds, rounded down."""
+    return F.floor(interval.cast("interval second").cast("decimal(24,6)")).cast("bigint")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.functions.time import ntz
-from loglake.operators import analytics, approx, marts
+from loglake.operators import analytics, approx, incidents, marts, topology
 from loglake.operators.parsing import extract_fields, label_lines
 from loglake.operators.partitioning import spread_rows
 from loglake.operators.records import parse_json_records, render_log_lines, to_json_records
@@ -223,6 +223,29 @@ def forecast_device_type_volume(spark, folder):
     return forecast_hourly_volume(_span(spark, folder), SPAN_START, SPAN_END)
 
 
+# -- incidents ---------------------------------------------------------------
+
+
+def threat_topology(spark, folder):
+    """Groups of addresses that threat events connect."""
+    return topology.threat_topology(_span(spark, folder))
+
+
+def threat_episodes(spark, folder):
+    """Attacks per source, separated by half an hour of quiet."""
+    return incidents.threat_episodes(_span(spark, folder))
+
+
+def device_outages(spark, folder):
+    """Port and process failures with the recovery that ended them."""
+    return incidents.device_outages(_span(spark, folder))
+
+
+def logins_after_failures(spark, folder):
+    """Logins that may follow from guessed passwords."""
+    return incidents.logins_after_failures(_span(spark, folder))
+
+
 # -- sketches ----------------------------------------------------------------
 
 
