@@ -1,7 +1,6 @@
 """Column expressions shared by batch and streaming operators."""
 
 from loglake.functions.devices import DESIGN_RULES, SHIPPED_RULES, classify_device
-from loglake.functions.text import lower_name, upper_token
 from loglake.functions.time import (
     date_of,
     hour_floor,
@@ -18,7 +17,5 @@ __all__ = [
     "hour_floor",
     "hour_index",
     "hour_instant_utc",
-    "lower_name",
     "ntz",
-    "upper_token",
 ]

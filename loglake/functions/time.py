@@ -9,7 +9,7 @@ reads the hour as UTC.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,19 +42,6 @@ def hours_between(start: str, end: str) -> int:
     return int(delta.total_seconds() // 3600)
 
 
-def dates_between(start: str, end: str) -> list[str]:
-    """Calendar dates touched by the half-open interval [start, end)."""
-    s, e = parse_bound(start), parse_bound(end)
-    if e <= s:
-        return []
-    last = (e - timedelta(microseconds=1)).date()
-    out, d = [], s.date()
-    while d <= last:
-        out.append(d.isoformat())
-        d += timedelta(days=1)
-    return out
-
-
 def hour_floor(c: Column | str) -> Column:
     """Truncate a TIMESTAMP_NTZ to its hour, independent of the session zone."""
     c = F.col(c) if isinstance(c, str) else c
@@ -69,14 +56,6 @@ def hour_instant_utc(c: Column | str) -> Column:
     )
 
 
-def instant_utc(c: Column | str) -> Column:
-    """A TIMESTAMP_NTZ read as a UTC instant (TIMESTAMP), to the second."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.make_timestamp_ltz(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), F.lit("UTC")
-    )
-
-
 def date_of(c: Column | str) -> Column:
     """Calendar date of a TIMESTAMP_NTZ."""
     c = F.col(c) if isinstance(c, str) else c

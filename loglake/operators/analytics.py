@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from loglake.functions.devices import FAULT_TYPES, KNOWN_EVENT_TYPES, THREAT_TYPES, classify_device
 from loglake.functions.time import date_of, hour_at, hour_floor, hour_index, hour_instant_utc, hours_between
-from loglake.operators.joins import broadcast_if_small
 from loglake.operators.marts import filter_threat_events, threat_candidates
 from loglake.session import checkpointed
 
@@ -108,7 +107,7 @@ def suspicious_drop_ips(logs: DataFrame, min_count: int = 10) -> DataFrame:
 
 def suspicious_port_access(logs: DataFrame, allowed_ports: DataFrame, min_count: int = 10) -> DataFrame:
     """Hourly hits and distinct sources per (protocol, port) outside the allowed list."""
-    allowed = broadcast_if_small(
+    allowed = (
         allowed_ports.select(F.upper("protocol").alias("protocol"), F.col("dst_port").cast("int").alias("dst_port"))
         .dropDuplicates()
     )
@@ -192,7 +191,7 @@ def subnet_traffic(logs: DataFrame, prefix: int = 24) -> DataFrame:
 
 def join_device_lookup(logs: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``device_type`` from the device master; misses and NULL names are 'unknown'."""
-    master = broadcast_if_small(
+    master = (
         lookup.select(F.col("device_name").alias("_lookup_name"), F.col("device_type").alias("_lookup_type"))
     )
     joined = logs.join(master, F.lower(logs["device_name"]) == master["_lookup_name"], "left")
@@ -248,7 +247,7 @@ def classify_device_names(logs: DataFrame) -> DataFrame:
 
 def unlisted_devices(logs: DataFrame, lookup: DataFrame) -> DataFrame:
     """Lower-cased device names that send events but are missing from the master table."""
-    master = broadcast_if_small(lookup.select("device_name").dropDuplicates())
+    master = lookup.select("device_name").dropDuplicates()
     named = logs.where(F.col("device_name").isNotNull()).select(
         F.lower("device_name").alias("device_name"), "event_time"
     )
@@ -266,8 +265,7 @@ def device_type_drift(logs: DataFrame, lookup: DataFrame) -> DataFrame:
     Newer loads store a family per row; when it differs from the master
     table, either the master or the loader is stale, and family reports would
     split one device over two families.  Rows are counted per (device, stored
-    family) before the join, so one row per pair meets the master table, which
-    is broadcast only after a size check.
+    family) before the join, so one row per pair meets the master table.
     """
     stored = logs.where(
         F.col("device_name").isNotNull() & F.col("device_type").isNotNull() & (F.trim("device_type") != "")
@@ -279,7 +277,7 @@ def device_type_drift(logs: DataFrame, lookup: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
     )
-    master = broadcast_if_small(
+    master = (
         lookup.select("device_name", F.lower("device_type").alias("master_type")).dropDuplicates()
     )
     return per_pair.join(master, "device_name").where(~F.col("stored_type").eqNullSafe(F.col("master_type"))).select(
@@ -299,7 +297,7 @@ def hourly_protocol_port_mix(logs: DataFrame, allowed_ports: DataFrame) -> DataF
     counts = rows.groupBy(
         hour_floor("event_time").alias("event_hour"), F.upper("protocol").alias("protocol"), "dst_port"
     ).agg(F.count(F.lit(1)).alias("event_count"), F.countDistinct("src_ip").alias("distinct_sources"))
-    allowed = broadcast_if_small(
+    allowed = (
         allowed_ports.select(
             F.upper("protocol").alias("protocol"),
             F.col("dst_port").cast("int").alias("dst_port"),
@@ -345,7 +343,7 @@ def port_scan_sources(logs: DataFrame, min_ports: int = 50) -> DataFrame:
         .where(F.col("distinct_ports") >= min_ports)
     )
     scanners = checkpointed(scanners)
-    keys = broadcast_if_small(scanners.select("event_hour", "src_ip"))
+    keys = scanners.select("event_hour", "src_ip")
     targets = (
         rows.join(keys, ["event_hour", "src_ip"], "left_semi")
         .groupBy("event_hour", "src_ip")
@@ -372,7 +370,7 @@ def device_silence_hours(logs: DataFrame, lookup: DataFrame, start: str, end: st
         logs.where(F.col("device_name").isNotNull())
         .select(F.lower("device_name").alias("device_name"), hour_index("event_time", start).alias("_idx"))
         .where((F.col("_idx") >= 0) & (F.col("_idx") < n_hours))
-        .join(broadcast_if_small(names), "device_name", "left_semi")
+        .join(names, "device_name", "left_semi")
         .dropDuplicates()
     )
     # Sentinels just outside the span bound every device's first and last gap.

@@ -1,7 +1,7 @@
 """Catalog tables over the storage layout the jobs write.
 
 The jobs write parquet folders by path (``<location>/<table>``, partitioned by
-event date, and the raw table also by load).  ``create_tables`` registers the
+event date, and the raw table also by the load that wrote the files).  ``create_tables`` registers the
 database, the raw table and the four marts in the session catalog over those
 same folders, so SQL users can query them by name.  Counts default to 0, as
 an insert that names only the keys expects.  Creation is idempotent: tables
@@ -19,7 +19,7 @@ TABLE_COLUMNS = {
     "network_logs": (
         "id BIGINT, event_time TIMESTAMP_NTZ, device_name STRING, event_type STRING, src_ip STRING, "
         "dst_ip STRING, src_port INT, dst_port INT, protocol STRING, device_type STRING, "
-        "created_at TIMESTAMP, event_date DATE, load_id BIGINT"
+        "created_at TIMESTAMP, load_id BIGINT, event_date DATE, part BIGINT"
     ),
     "hourly_device_stats": (
         "event_hour TIMESTAMP_NTZ, device_name STRING, event_type STRING, event_count BIGINT DEFAULT 0, "
@@ -40,7 +40,7 @@ TABLE_COLUMNS = {
 }
 
 PARTITION_COLUMNS = {
-    "network_logs": ("event_date", "load_id"),
+    "network_logs": ("event_date", "part"),
     "hourly_device_stats": ("event_date",),
     "threat_candidates": ("event_date",),
     "hourly_device_type_trend": ("event_date",),

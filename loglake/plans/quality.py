@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglake.functions.time import hour_floor
 from loglake.operators.marts import scan_interval
-from loglake.plans.storage import write_partitions
+from loglake.plans.storage import replace_hours, write_partitions
 from loglake.session import checkpointed
 
 
@@ -71,6 +71,56 @@ def publish_if_clean(mart: DataFrame, raw: DataFrame, target: str) -> DataFrame:
     return report
 
 
+def judge_hours(mart: DataFrame, raw: DataFrame) -> DataFrame:
+    """(event_hour, reason) of every hour of a device mart; the reason is NULL when all checks pass.
+
+    The checks are those of the whole mart: keys without NULLs, once each and on
+    the hour, positive counts, and as many events as the raw table has for the hour.
+    """
+    hour = F.col("event_hour")
+    per_key = mart.groupBy("event_hour", "device_name", "event_type").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.coalesce("event_count", F.lit(0))).alias("least"), F.sum("event_count").alias("events")
+    )
+    per_hour = per_key.groupBy("event_hour").agg(
+        F.count_if(F.col("device_name").isNull() | F.col("event_type").isNull()).alias("nulls"),
+        F.max("copies").alias("copies"),
+        F.min("least").alias("least"),
+        F.sum("events").alias("events"),
+    )
+    first, last = mart.agg(F.min("event_hour"), F.max("event_hour")).first()
+    covered = raw.where(F.lit(False)) if first is None else scan_interval(raw, str(first), str(last + timedelta(hours=1)))
+    stored = (
+        covered.where(F.col("device_name").isNotNull() & F.col("event_type").isNotNull())
+        .groupBy(hour_floor("event_time").alias("event_hour"))
+        .agg(F.count(F.lit(1)).alias("stored"))
+    )
+    reason = (
+        F.when(hour.isNull() | (F.col("nulls") > 0), "null_key")
+        .when((F.minute(hour) != 0) | (F.second(hour) != 0), "not_on_hour")
+        .when(F.col("copies") > 1, "duplicate_key")
+        .when(F.col("least") < 1, "bad_count")
+        .when(F.col("events") != F.coalesce("stored", F.lit(0)), "count_mismatch")
+    )
+    return per_hour.join(stored, "event_hour", "left").select("event_hour", reason.alias("reason"))
+
+
+def publish_hours(mart: DataFrame, raw: DataFrame, target: str, blocked_target: str) -> DataFrame:
+    """Publish each hour of a device mart that passes its checks, and return what was judged.
+
+    A passing hour replaces all published rows of that hour.  A blocked hour
+    keeps its published rows and is stored at ``blocked_target`` with its reason,
+    until a later run judges it again.
+    """
+    spark = mart.sparkSession
+    judged = checkpointed(judge_hours(mart, raw))
+    hours = judged.where("event_hour is not null")
+    dates = sorted(row["day"].isoformat() for row in hours.select(F.to_date("event_hour").alias("day")).distinct().collect())
+    replace_hours(spark, hours.where("reason is not null"), blocked_target, hours.select("event_hour"), dates)
+    passing = hours.where("reason is null").select("event_hour")
+    replace_hours(spark, mart.withColumn("updated_at", F.current_timestamp()), target, passing, dates)
+    return judged
+
+
 def dead_letter_reasons(letters: DataFrame) -> DataFrame:
     """Per (batch_id, payload_format, reason): letters, distinct payloads, first and last stored."""
     return letters.groupBy("batch_id", "payload_format", "reason").agg(

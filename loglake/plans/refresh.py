@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import timedelta
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,6 @@ from pyspark.sql import functions as F
 from loglake.functions.time import hours_between, is_on_hour, ntz, parse_bound
 from loglake.operators import marts
 from loglake.operators.analytics import late_hours
-from loglake.operators.joins import broadcast_if_small
 from loglake.plans.storage import null_key_count, replace_hours, upsert_rows, write_partitions
 from loglake.schemas import MART_KEYS, MART_TOTAL, MART_VALUES
 from loglake.sources.tables import read_if_exists
@@ -165,6 +166,20 @@ def mart_summary(spark: SparkSession, mart_root: str, start: str, end: str) -> D
     return out
 
 
+def mart_rows(spark: SparkSession, mart_root: str) -> DataFrame:
+    """All rows of the four marts in one table: mart, event_hour, name, event_type, total and rank_no."""
+    parts = []
+    for mart, keys in MART_KEYS.items():
+        df = read_if_exists(spark, f"{mart_root}/{mart}")
+        if df is not None:
+            optional = (F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in (("event_type", "string"), ("rank_no", "int")))
+            event_type, rank_no = optional
+            parts.append(df.select(F.lit(mart).alias("mart"), "event_hour", F.col(keys[1]).alias("name"), event_type,
+                                   F.col(MART_TOTAL[mart]).alias("total"), rank_no))
+    nothing = spark.createDataFrame([], "mart string, event_hour timestamp_ntz, name string, event_type string, total bigint, rank_no int")
+    return reduce(DataFrame.unionByName, parts, nothing)
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add ``invalid_reason``: 'empty_or_reversed', 'off_hour', or NULL for a runnable request."""
     s, e = F.col("interval_start"), F.col("interval_end")
@@ -193,38 +208,32 @@ def requested_hours(requests: DataFrame) -> DataFrame:
     return hours.distinct()
 
 
-def backfill_marts(raw: DataFrame, mart_root: str, hours: DataFrame, mode: str = "replace",
-                   min_count: int = 1, rules: str = "shipped", now=None) -> RefreshResult:
-    """Recompute all four marts for exactly the given hours in one pass; other hours stay as they are.
+def scan_hours(raw: DataFrame, hours: DataFrame) -> DataFrame:
+    """Raw events of the given hours.
 
-    The raw scan is pruned to the dates of the hours and semi-joined to the
-    hour list (broadcast after a size check), so there is no loop per hour.
+    The dates prune partitions and the range from the first to the last hour
+    reaches the parquet reader, so other history is not read.
     """
+    first, last = hours.agg(F.min("event_hour"), F.max("event_hour")).first()
+    if first is None:
+        return raw.where(F.lit(False))
+    scan = marts.scan_interval(raw, str(first), str(last + timedelta(hours=1)))
+    if "event_date" in raw.columns:
+        scan = scan.where(F.col("event_date").isin([F.lit(d).cast("date") for d in _dates_of(hours)]))
+    hour = marts.hour_floor("event_time")
+    return scan.withColumn("_hour", hour).join(hours.select(F.col("event_hour").alias("_hour")), "_hour", "left_semi").drop("_hour")
+
+
+def backfill_marts(raw: DataFrame, mart_root: str, hours: DataFrame, mode: str = "replace",
+                   min_count: int = 1, rules: str = "shipped", now=None) -> RefreshResult:
+    """Recompute all four marts for exactly the given hours in one pass; other hours stay as they are."""
     spark = raw.sparkSession
     hours = hours.select("event_hour").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    scan = scan_hours(raw, hours).select(*MART_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dates = _dates_of(hours)
-        scan = raw
-        if "event_date" in raw.columns:
-            scan = scan.where(F.col("event_date").isin([F.lit(d).cast("date") for d in dates]))
-        else:
-            scan = scan.where(F.to_date("event_time").isin([F.lit(d).cast("date") for d in dates]))
-        # A plain range on event_time reaches the parquet reader, which skips
-        # row groups outside the requested hours.
-        bounds = hours.agg(F.min("event_hour").alias("lo"), F.max("event_hour").alias("hi")).first()
-        if bounds["lo"] is not None:
-            lo = ntz(bounds["lo"].strftime("%Y-%m-%d %H:%M:%S"))
-            hi = ntz(bounds["hi"].strftime("%Y-%m-%d %H:%M:%S")) + F.expr("INTERVAL 1 HOUR")
-            scan = scan.where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
-        scan = scan.withColumn("_hour", marts.hour_floor("event_time")).join(
-            broadcast_if_small(hours.withColumnRenamed("event_hour", "_hour")), "_hour", "left_semi"
-        ).select(*MART_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            computed = compute_marts(scan, min_count, rules)
-            return write_marts(spark, computed, mart_root, hours, mode, now)
-        finally:
-            scan.unpersist()
+        return write_marts(spark, compute_marts(scan, min_count, rules), mart_root, hours, mode, now)
     finally:
+        scan.unpersist()
         hours.unpersist()
 
 
@@ -238,14 +247,15 @@ def run_backfill_requests(requests: DataFrame, raw: DataFrame, mart_root: str, r
     status = F.when(reason.isNull(), "done").when(reason == "off_hour", "not_on_hour").otherwise("bad_interval")
     judged = checkpointed(validate_requests(requests).withColumn("status", status))
     judged.where("status <> 'done'").drop("invalid_reason").write.mode("overwrite").parquet(refused_target)
-    result = backfill_marts(raw, mart_root, requested_hours(requests))
+    hours = requested_hours(requests)
+    result = backfill_marts(raw, mart_root, hours)
     if result.failed:
         raise RuntimeError(f"mart writes failed: {result.failed}")
     done = judged.where("status = 'done'").select(
         "request_id",
         F.explode(F.expr("sequence(interval_start, interval_end - INTERVAL 1 HOUR, INTERVAL 1 HOUR)")).alias("event_hour"),
     )
-    per_hour = raw.groupBy(marts.hour_floor("event_time").alias("event_hour")).agg(F.count(F.lit(1)).alias("n"))
+    per_hour = scan_hours(raw, hours).groupBy(marts.hour_floor("event_time").alias("event_hour")).agg(F.count(F.lit(1)).alias("n"))
     sums = done.join(per_hour, "event_hour", "left").groupBy("request_id").agg(F.count(F.lit(1)).alias("hours"), F.sum("n").alias("events"))
     filled = (F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("hours", "events"))
     return judged.join(sums, "request_id", "left").select("request_id", "status", *filled)

@@ -1,7 +1,8 @@
 """Keyed writes on partitioned parquet tables.
 
-Tables are partitioned by date (raw events by event date and load, marts by
-the date of their hour, dead letters by batch).  Writes use dynamic partition
+Tables are partitioned by date (raw events by event date and part, which is the
+load that wrote the files or MERGED_PART, marts by the date of their hour, dead
+letters by batch).  Writes use dynamic partition
 overwrite, so a rerun replaces exactly the partitions it produces: a retried
 load or batch replaces itself, and an interval refresh rewrites only the
 dates it touches.  A date the fresh result leaves empty is overwritten with an
@@ -18,6 +19,10 @@ from loglake.session import checkpointed
 from loglake.sources.tables import read_if_exists
 
 
+# The part that holds the rows of many loads once a date has been compacted.
+MERGED_PART = -1
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Dynamic partition overwrite: partitions present in ``df`` are replaced, others kept.
 
@@ -43,20 +48,48 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values: list[s
         )
 
 
+def merged_loads_path(target: str) -> str:
+    """Where compaction notes the loads (event_date, load_id) that it has merged."""
+    return f"{target.rstrip('/')}_merged_loads"
+
+
+def write_loads(events: DataFrame, target: str) -> None:
+    """Write events that carry their load_id to the raw table, each load as its own part."""
+    parts = events.withColumn("event_date", F.to_date("event_time")).withColumn("part", F.col("load_id"))
+    write_partitions(parts, target, ["event_date", "part"])
+
+
+def withdraw_load(spark: SparkSession, target: str, load_id: int) -> None:
+    """Take the rows of one load out of the raw table, compacted dates included."""
+    earlier = read_if_exists(spark, f"{target}/event_date=*/part={load_id}", RAW_TABLE, base_path=target)
+    if earlier is not None:
+        for row in earlier.select(F.to_date("event_time").alias("day")).distinct().collect():
+            clear_partitions(spark, f"{target}/event_date={row['day']}", "part", [str(load_id)], RAW_TABLE)
+    merged = read_if_exists(spark, merged_loads_path(target), "load_id bigint, event_date date")
+    days = [] if merged is None else [row["event_date"] for row in merged.where(F.col("load_id") == load_id).collect()]
+    if not days:
+        return
+    on_days = F.col("event_date").isin([F.lit(day) for day in days])
+    table = spark.read.schema(RAW_TABLE).parquet(target).where(on_days & (F.col("part") == MERGED_PART))
+    rest = checkpointed(table.where(~F.col("load_id").eqNullSafe(load_id)))
+    others = checkpointed(merged.where(on_days & ~F.col("load_id").eqNullSafe(load_id)))
+    write_partitions(rest, target, ["event_date", "part"])
+    left = {row["event_date"] for row in others.select("event_date").distinct().collect()}
+    for day in set(days) - left:
+        clear_partitions(spark, f"{target}/event_date={day}", "part", [str(MERGED_PART)], RAW_TABLE)
+    write_partitions(others, merged_loads_path(target), ["event_date"])
+    clear_partitions(spark, merged_loads_path(target), "event_date", [str(day) for day in set(days) - left], merged.schema)
+
+
 def append_raw(events: DataFrame, target: str, load_id: int) -> None:
-    """Append one load of typed events to the raw table, partitioned by event date and load.
+    """Append one load of typed events to the raw table.
 
     Identical events are separate rows and are never deduplicated.  The rows of
     an earlier attempt at the same load go first, also on dates that the load no
     longer has; an attempt that breaks off is made good by the next one.
     """
-    spark = events.sparkSession
-    earlier = read_if_exists(spark, f"{target}/event_date=*/load_id={load_id}", RAW_TABLE, base_path=target)
-    if earlier is not None:
-        for row in earlier.select(F.to_date("event_time").alias("day")).distinct().collect():
-            clear_partitions(spark, f"{target}/event_date={row['day']}", "load_id", [str(load_id)], RAW_TABLE)
-    out = events.withColumn("load_id", F.lit(load_id).cast("bigint")).withColumn("event_date", F.to_date("event_time"))
-    write_partitions(out, target, ["event_date", "load_id"])
+    withdraw_load(events.sparkSession, target, load_id)
+    write_loads(events.withColumn("load_id", F.lit(load_id).cast("bigint")), target)
 
 
 def write_dead_letters(rejected: DataFrame, target: str, batch_id: int) -> None:
@@ -82,7 +115,7 @@ def replace_hours(
     are carried over; the result is checkpointed before the overwrite, so the
     write never reads files it is replacing and survives lost executors.
     """
-    hours = F.broadcast(hours.select(F.col(hours.columns[0]).alias(hour_col)))
+    hours = hours.select(F.col(hours.columns[0]).alias(hour_col))
     fresh = updates.join(hours, hour_col, "left_semi")
     fresh = fresh.withColumn("event_date", F.to_date(hour_col))
     current = read_if_exists(spark, target)

@@ -22,7 +22,7 @@ def tier_logs(logs: DataFrame, hot_path: str, archive_path: str, as_of: str, hot
     dated = logs.withColumn("event_date", F.to_date("event_time"))
     write_partitions(dated, archive_path, ["event_date"])
     hot = dated.where((F.col("event_time") >= ntz(start)) & (F.col("event_time") < ntz(as_of)))
-    hot.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(hot_path)
+    hot.hint("rebalance", F.col("event_date")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(hot_path)
 
 
 def tier_summary(spark: SparkSession, hot_path: str, archive_path: str) -> DataFrame:

@@ -18,9 +18,10 @@ from loglake.operators.parsing import extract_fields, label_lines
 from loglake.operators.partitioning import spread_rows
 from loglake.operators.records import parse_json_records, render_log_lines, to_json_records
 from loglake.plans import export, ingest, refresh, tiering
-from loglake.plans.quality import publish_if_clean
-from loglake.plans.storage import append_raw, write_partitions
-from loglake.schemas import DEAD_LETTERS, EVENT_COLUMNS, EVENT_FIELDS, MART_KEYS, MART_VALUES
+from loglake.plans.compaction import compact_raw
+from loglake.plans.quality import publish_hours, publish_if_clean
+from loglake.plans.storage import append_raw, write_loads, write_partitions
+from loglake.schemas import DEAD_LETTERS, EVENT_COLUMNS, EVENT_FIELDS, MART_KEYS, MART_VALUES, REPLAY_LEDGER
 from loglake.session import run_dir
 from loglake.sources.tables import read_if_exists, read_raw_table, read_table
 
@@ -341,9 +342,26 @@ def top_talkers_from_lines(spark, folder):
 
 def replay_dead_letters(spark, folder):
     root = run_dir(spark, "replay_dead_letters")
+    ingest.start_ledger(read_table(spark, folder, "replay_ledger"), f"{root}/replay_ledger")
     letters = read_table(spark, folder, "dead_letters")
-    ledger = read_table(spark, folder, "replay_ledger")
-    return ingest.replay_dead_letters(letters, ledger, f"{root}/network_logs", f"{root}/replay_ledger", load_id=1)
+    return ingest.replay_dead_letters(letters, f"{root}/replay_ledger", f"{root}/network_logs", load_id=1)
+
+
+def replay_across_runs(spark, folder):
+    """Each dead letter's attempts and events after two replays that share one ledger."""
+    root = run_dir(spark, "replay_across_runs")
+    ingest.start_ledger(read_table(spark, folder, "replay_ledger"), f"{root}/replay_ledger")
+    letters = read_table(spark, folder, "dead_letters")
+    for load_id in (1, 2):
+        ingest.replay_dead_letters(letters, f"{root}/replay_ledger", f"{root}/network_logs", load_id)
+    added = read_raw_table(spark, f"{root}/network_logs").select(F.col("id").alias("event_id"), F.lit(1).alias("added"))
+    attempts = spark.read.schema(REPLAY_LEDGER).parquet(f"{root}/replay_ledger").join(added, "event_id", "left")
+    counts = attempts.groupBy("letter_id").agg(
+        F.count_if(F.col("outcome") == "replayed").alias("replayed"),
+        F.count_if(F.col("outcome") == "failed").alias("failed"),
+        F.count("added").alias("ingested"),
+    )
+    return letters.select("letter_id").join(counts, "letter_id", "left").na.fill(0)
 
 
 def dead_letter_reasons(spark, folder):
@@ -381,12 +399,11 @@ def refresh_hourly_marts(spark, folder):
 
 
 def backfill_marts(spark, folder):
+    """The device mart after a backfill; refused requests are stored with their reason."""
     root = run_dir(spark, "backfill_marts")
     _seed_device_mart(spark, folder, root)
     requests = read_table(spark, folder, "backfill_requests")
-    result = refresh.backfill_marts(_logs(spark, folder), root, refresh.requested_hours(requests))
-    if result.failed:
-        raise RuntimeError(f"mart writes failed: {result.failed}")
+    refresh.run_backfill_requests(requests, _logs(spark, folder), root, f"{root}/refused_requests")
     return spark.read.parquet(f"{root}/hourly_device_stats").select(
         "event_hour", "device_name", "event_type", "event_count"
     )
@@ -446,15 +463,32 @@ def quality_gate(spark, folder):
     return publish_if_clean(read_table(spark, folder, "published_device_stats"), _logs(spark, folder), target)
 
 
+def publish_hours_gated(spark, folder):
+    """The device mart after publishing, hour by hour, what was stored before the late rows of 3 March."""
+    root = run_dir(spark, "publish_hours_gated")
+    _seed_device_mart(spark, folder, root)
+    cut = F.lit("2026-03-03T00:00:00Z").cast("timestamp")
+    staged = marts.hourly_device_stats(_span(spark, folder).where(F.col("created_at") < cut))
+    judged = publish_hours(staged, _logs(spark, folder), f"{root}/hourly_device_stats", f"{root}/blocked_hours")
+    passed = judged.where("reason is null").select("event_hour", F.lit("staged").alias("origin"))
+    mart = spark.read.parquet(f"{root}/hourly_device_stats").join(passed, "event_hour", "left").na.fill("kept", ["origin"])
+    return mart.select("event_hour", "device_name", "event_type", "event_count", "origin")
+
+
 def tier_logs(spark, folder):
     root = run_dir(spark, "tier_logs")
     tiering.tier_logs(_logs(spark, folder), f"{root}/hot", f"{root}/archive", SPAN_END, 30)
     return tiering.tier_summary(spark, f"{root}/hot", f"{root}/archive")
 
 
-def export_device_stats_relational(spark, folder):
+def export_device_stats_relational(spark, folder, url=None, driver=export.DERBY_DRIVER):
+    """The device mart read back from a relational database.
+
+    A cluster needs the ``url`` and ``driver`` of a database that all executors
+    reach; the default is an embedded one that only this process sees.
+    """
     mart = marts.hourly_device_stats(_span(spark, folder))
-    return export.round_trip(mart, export.private_derby_url("device_stats"), "HOURLY_DEVICE_STATS")
+    return export.round_trip(mart, url or export.private_derby_url("device_stats"), "HOURLY_DEVICE_STATS", driver=driver)
 
 
 # -- raw table loads and synthetic data -------------------------------------
@@ -469,6 +503,13 @@ def append_raw_idempotent(spark, folder):
     return read_raw_table(spark, target).select(*EVENT_COLUMNS)
 
 
+def compact_raw_table(spark, folder):
+    """Files and rows per date of the raw table, before and after its small files are merged."""
+    target = f"{run_dir(spark, 'compact_raw_table')}/network_logs"
+    write_loads(_logs(spark, folder), target)
+    return compact_raw(spark, target)
+
+
 def synthesize_logs(spark, folder):
     """One million synthetic events from the device master, 100 per second from the span start."""
     from loglake.sources.synthetic import synthesize_logs as synthesize

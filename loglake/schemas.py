@@ -66,6 +66,9 @@ REPLAY_LEDGER = T.StructType(
         T.StructField("letter_id", T.LongType(), False),
         T.StructField("replayed_at", T.TimestampType(), False),
         T.StructField("outcome", T.StringType(), False),
+        # The event that a replayed letter became, and the replay that tried it.
+        T.StructField("event_id", T.LongType()),
+        T.StructField("replay_batch", T.LongType()),
     ]
 )
 

@@ -3,9 +3,8 @@
 Every field of row ``id`` is a pure function of (seed, id, field): a 64-bit
 xxhash reduced with ``pmod``.  Rows are generated in parallel from
 ``spark.range`` with no shuffle of the rows: each row draws an index into its
-family's devices, numbered in name order, and joins them on (family, index);
-the device table is broadcast after a size check, else joined by shuffle.  The same
-parameters give the same rows on any cluster layout.
+family's devices, numbered in name order, and joins them on (family, index).
+The same parameters give the same rows on any cluster layout.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 from loglake.functions.devices import FAMILY_EVENT_TYPES
 from loglake.functions.time import ntz
-from loglake.operators.joins import broadcast_if_small
 from loglake.session import checkpointed
 
 # Family weights of the device profile, in percent.
@@ -74,7 +72,7 @@ def synthesize_logs(spark: SparkSession, lookup: DataFrame, n: int, start: str,
     numbered = checkpointed(numbered_devices(lookup))
     sizes = F.broadcast(numbered.groupBy("device_type").agg(F.count(F.lit(1)).alias("_n_devices")))
     drawn = rows.join(sizes, "device_type").withColumn("device_idx", _draw(seed, "device", F.col("_n_devices")))
-    joined = drawn.join(broadcast_if_small(numbered), ["device_type", "device_idx"])
+    joined = drawn.join(numbered, ["device_type", "device_idx"])
     event_types = types[F.col("device_type")]
     return joined.select(
         "id",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglake import schemas
 
@@ -14,10 +13,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_network_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "network_logs")
-
-
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per newline-ended UTF-8 line of the landed text files under ``path``."""
     return spark.read.text(path, lineSep="\n")
@@ -45,12 +40,4 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     Files written before ``device_type`` was stored lack that column; reading
     with the wider schema gives NULL for them.
     """
-    return spark.read.schema(schemas.RAW_TABLE).parquet(path)
-
-
-def empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_event_date(df: DataFrame, hour_col: str = "event_hour") -> DataFrame:
-    return df.withColumn("event_date", F.to_date(F.col(hour_col)))
+    return spark.read.schema(schemas.RAW_TABLE).parquet(path).select(*schemas.RAW_TABLE.fieldNames())

@@ -28,7 +28,7 @@ def read_line_stream(spark: SparkSession, source: str, max_files: int | None = N
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if fmt == "text":
-        return reader.text(source)
+        return reader.text(source, lineSep="\n")
     if fmt == "parquet":
         return reader.schema(LINE_SCHEMA).parquet(source)
     raise ValueError("fmt must be 'text' or 'parquet'")

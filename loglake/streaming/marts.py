@@ -9,8 +9,10 @@ late row is added whenever it comes, whatever the clocks of other devices say.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,29 +25,57 @@ from loglake.sources.tables import read_if_exists
 from loglake.streaming.common import counted_rows
 
 
+# Counts of a date are summed up once this many triggers have added to them.
+MERGE_AFTER = 16
+
+
+def _stored_counts(spark: SparkSession, counts_target: str, dates: list[str]) -> DataFrame:
+    """All counts of the dates: the latest sums of each and those of the triggers since."""
+    days = [F.lit(date).cast("date") for date in dates]
+    counts = spark.read.parquet(counts_target).where(F.col("event_date").isin(days))
+    sums = read_if_exists(spark, f"{counts_target}_sums")
+    if sums is None:
+        return counts
+    sums = sums.where(F.col("event_date").isin(days))
+    latest = {row[0]: row[1] for row in sums.groupBy("event_date").agg(F.max("trigger")).collect()}
+    # Literal conditions on the partition columns, so that summed triggers are not read again.
+    old = reduce(or_, ((F.col("event_date") == day) & (F.col("trigger") <= last) for day, last in latest.items()), F.lit(False))
+    newest = reduce(or_, ((F.col("event_date") == day) & (F.col("trigger") == last) for day, last in latest.items()), F.lit(False))
+    return counts.where(~old).unionByName(sums.where(newest))
+
+
 def _keep_counts(rows: DataFrame, keys: list[str], value: str, counts_target: str, checkpoint: str,
                  publish: Callable, trigger: dict | None) -> StreamingQuery:
     """Count ``rows`` by ``keys`` over all triggers.
 
     After each trigger ``publish(totals, hours, dates, batch_id)`` gets the
-    full counts of the hours that the trigger touched.
+    full counts of the hours that the trigger touched.  Counts of a date that
+    come from ``MERGE_AFTER`` triggers are summed up, so that a trigger's work
+    does not grow with the number of triggers before it.  The sums leave out the
+    running trigger, which may be repeated after a failure.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(value))
         counts = checkpointed(
-            counts.select("*", F.to_date("event_hour").alias("event_date"), F.lit(batch_id).alias("trigger"))
+            counts.select("*", F.to_date("event_hour").alias("event_date"), F.lit(batch_id).cast("bigint").alias("trigger"))
         )
         dates = sorted(row[0].isoformat() for row in counts.select("event_date").distinct().collect())
         if not dates:
             return
         write_partitions(counts, counts_target, ["event_date", "trigger"])
         hours = checkpointed(counts.select("event_hour").distinct())
-        stored = batch.sparkSession.read.option("basePath", counts_target).parquet(
-            *(f"{counts_target}/event_date={date}" for date in dates)
-        )
+        stored = _stored_counts(spark, counts_target, dates)
         totals = stored.join(hours, "event_hour", "left_semi").groupBy(*keys).agg(F.sum(value).alias(value))
         publish(totals, hours, dates, batch_id)
+        triggers = stored.select("event_date", "trigger").distinct().groupBy("event_date").count()
+        full = [row["event_date"] for row in triggers.where(F.col("count") > MERGE_AFTER).collect()]
+        if full:
+            earlier = stored.where(F.col("event_date").isin([F.lit(day) for day in full]) & (F.col("trigger") < batch_id))
+            sums = earlier.groupBy("event_date", *keys).agg(F.sum(value).alias(value))
+            sums = sums.withColumn("trigger", F.lit(batch_id - 1).cast("bigint"))
+            write_partitions(sums, f"{counts_target}_sums", ["event_date", "trigger"])
 
     writer = rows.select(*keys).writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

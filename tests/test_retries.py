@@ -73,3 +73,18 @@ def test_a_clock_that_runs_ahead_costs_no_other_rows(spark, tmp_path):
         streams.stream_threat_alerts(source, f"{tmp_path}/alerts", f"{tmp_path}/alerts_checkpoint", *span, min_total=1).awaitTermination()
     for name, value in (("stats", "event_count"), ("threats", "occurrence_count"), ("talkers", "event_count"), ("alerts", "threat_events")):
         assert spark.read.parquet(f"{tmp_path}/{name}").agg(F.sum(value)).first()[0] == len(events), name
+
+
+def test_counts_of_many_triggers_are_summed_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "MERGE_AFTER", 2)
+    source, target = f"{tmp_path}/landed", f"{tmp_path}/stats"
+    stored = datetime(2026, 3, 1, 10, 30, tzinfo=timezone.utc)
+    for number in range(7):
+        row = (number, datetime(2026, 3, 1, 10, 20), "fw-1", "DROP", "10.0.0.1", stored)
+        frame = spark.createDataFrame([row], "id long, event_time timestamp_ntz, device_name string, event_type string, src_ip string, created_at timestamp")
+        frame.coalesce(1).write.mode("append").parquet(source)
+    events = read_raw_stream(spark, source, max_files=1)
+    streams.stream_hourly_device_stats(events, target, f"{tmp_path}/checkpoint", "2026-03-01 00:00:00", "2026-03-02 00:00:00").awaitTermination()
+    assert spark.read.parquet(target).first()["event_count"] == 7
+    left = streams._stored_counts(spark, f"{target}_by_trigger", ["2026-03-01"])
+    assert left.agg(F.sum("event_count")).first()[0] == 7 and left.select("trigger").distinct().count() <= 3
