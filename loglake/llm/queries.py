@@ -16,6 +16,7 @@ from loglake.llm import (
     parity_join,
     repeated_bytes,
     repeated_passages,
+    sharding,
     toxicity,
     warc,
 )
@@ -113,3 +114,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Which known licence each document is, and which licences its notices name."""
     return licenses.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in eight randomly ordered shards, and where a ninth shard would move it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    placed = sharding.write_shards(docs, run_dir(spark, "shards"), shards=8)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        "grown_shard",
+    )
