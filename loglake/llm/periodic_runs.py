@@ -29,10 +29,10 @@ REPEATS = 4
 TILE_BOUNDARIES = 32
 
 
-def repeating_boundaries(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def repeating_boundaries(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
     """(scale, boundaries) of each octave: where 2 * scale words recur once, scale to 2 * scale words later."""
     scale, blocks = 1, words
-    while REPEATS * scale <= len(words):
+    while REPEATS * scale <= longest:
         blocks = mix64(blocks[:-scale] * np.uint64(0x9E3779B97F4A7C15) + blocks[scale:])  # of 2 * scale words
         starts = blocks[: max(0, len(blocks) - scale) : scale]
         later = np.zeros(len(starts) * scale, np.uint64)
@@ -44,15 +44,23 @@ def repeating_boundaries(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         scale *= 2
 
 
-def cut_tiles(words: np.ndarray) -> list[tuple[int, int, bytes]]:
-    """(scale, start, words) of the tiles that may hold a run; words are numbered within a tile."""
-    tiles = []
-    for scale, boundaries in repeating_boundaries(words):
+def cut_tiles(texts: list[np.ndarray]) -> list[list[tuple[int, int, bytes]]]:
+    """(scale, start, words) of the tiles of each text that may hold a run; words are numbered within a tile.
+
+    The texts are searched as one line, with a word between them that nothing repeats.
+    """
+    between = mix64(np.arange(1, len(texts) + 1, dtype=np.uint64))
+    line = np.concatenate([part for text, end in zip(texts, between) for part in (text, [end])], dtype=np.uint64)
+    stops = np.cumsum([len(text) + 1 for text in texts]) - 1
+    tiles = [[] for _ in texts]
+    for scale, boundaries in repeating_boundaries(line, max(map(len, texts))):
         stride = TILE_BOUNDARIES * scale
-        for tile in np.unique(boundaries // stride).tolist():
-            start = max(0, tile * stride - scale)
-            part = words[start : (tile + 1) * stride + 5 * scale]
-            tiles.append((scale, start, np.unique(part, return_inverse=True)[1].astype("<i4").tobytes()))
+        places = np.stack([np.searchsorted(stops, boundaries), boundaries // stride])
+        for at, tile in np.unique(places, axis=1).T.tolist():
+            first, stop = int(stops[at]) - len(texts[at]), int(stops[at])
+            start = max(first, tile * stride - scale)
+            part = line[start : min(stop, (tile + 1) * stride + 5 * scale)]
+            tiles[at].append((scale, start - first, np.unique(part, return_inverse=True)[1].astype("<i4").tobytes()))
     return tiles
 
 
@@ -97,7 +105,7 @@ def _tiled(docs: DataFrame, repeating: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = RollingHash()
         for batch in small_batches(batches):
-            tiles = [cut_tiles(hashes.words((text or "").encode())) for text in batch["text"].to_pylist()]
+            tiles = cut_tiles([hashes.words((text or "").encode()) for text in batch["text"].to_pylist()])
             keep = pa.array([bool(found) == repeating for found in tiles])
             if repeating:
                 rows = [[{"scale": scale, "start": start, "words": part} for scale, start, part in found] for found in tiles]
@@ -149,7 +157,9 @@ def collapse_runs(df: DataFrame, least_words: int = 6, id_col: str = "doc_id", t
     none = F.array().cast("array<struct<start: long, length: long, period: long>>")
 
     repeating = stored(_tiled(docs, True))
-    tiles = repeating.select("key", F.inline("tiles")).repartition("key", "start")
+    # Solving a tile takes long for its size, so the number of tasks doesn't follow the bytes.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = repeating.select("key", F.inline("tiles")).repartition(tasks, "key", "start")
     runs = find_runs(tiles, least_words)
     found = repeating.join(runs, "key", "left").select("row", "text", F.coalesce("runs", none).alias("runs"))
     rows = found.union(_tiled(docs, False).select("row", "text", none.alias("runs")))
