@@ -119,14 +119,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies in eight randomly ordered shards, and where a ninth shard would move it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    placed = sharding.write_shards(docs, run_dir(spark, "shards"), shards=8)
+    written = sharding.write_shards(docs, run_dir(spark, "shards"), shards=8)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return placed.select(
-        "doc_id",
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.lit("key").alias("law"),
-        "shard",
-        F.col("slot").cast("long").alias("slot"),
-        "grown_shard",
+    sizes = written.withColumn("size", (F.octet_length(text) + 1).cast("long")).withColumn("text_crc32", F.crc32(text))
+    return sharding.number_slots(sizes.drop("text")).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), "grown_shard"
     )

@@ -39,15 +39,15 @@ def write_shards(
 ) -> DataFrame:
     """Write all rows in random order to ``path``, one folder per shard, and return them as written.
 
-    Added are shard, slot (the place in the shard, from 0 without gaps) and
-    grown_shard (the shard if there were one more); the files hold bucket and
-    position, which slot is made from.  Columns of these names are replaced.
+    Added are shard, bucket and position, by which ``number_slots`` numbers the
+    rows of a shard, and grown_shard, the shard if there were one more.  Columns of
+    these names are replaced.
     Rows that repeat an id share its shard, but not its bucket.  A row without an
     id goes by its text; null and empty texts count as one byte.  ``df`` has to
     list its rows in the same order whenever it is read, as stored tables do, since
     their places tell repeated rows apart.
     """
-    kept = [f"`{field.name}`" for field in other_columns(df, "shard", "slot", "grown_shard", "bucket", "position")]
+    kept = [f"`{field.name}`" for field in other_columns(df, "shard", "grown_shard", "bucket", "position")]
     size = F.coalesce(F.octet_length(f"`{text_col}`"), F.lit(0)) + 1
     (total,) = df.agg(F.sum(size.cast("long"))).first()
     buckets = math.ceil((total or 1) / (shards * bucket_bytes))
@@ -66,9 +66,16 @@ def write_shards(
     placed = placed.select("entry.row.*", "entry.grown_shard", "shard", "bucket", "position")
     placed.sortWithinPartitions("shard", "bucket", "position").write.partitionBy("shard").parquet(path)
 
-    written = df.sparkSession.read.schema(placed.schema).parquet(path)
-    sizes = written.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def number_slots(rows: DataFrame) -> DataFrame:
+    """Replace bucket and position of written rows by slot, the place in the shard, from 0 without gaps.
+
+    The rows are joined with the sizes of all buckets, so pass only the columns that are needed.
+    """
+    sizes = rows.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
-    rows = written.join(starts, ["shard", "bucket"]).withColumn("slot", F.col("start") + F.col("position"))
-    return rows.select(*kept, "shard", "slot", "grown_shard")
+    numbered = rows.join(starts, ["shard", "bucket"]).withColumn("slot", F.col("start") + F.col("position"))
+    return numbered.drop("bucket", "position", "start")

@@ -76,7 +76,7 @@ def test_shards_hold_every_row_once(spark, tmp_path):
     docs = spark.createDataFrame(rows, DOCS).repartition(5)
     docs.write.parquet(f"{tmp_path}/docs")
     docs = spark.read.parquet(f"{tmp_path}/docs")
-    placed = sharding.write_shards(docs, f"{tmp_path}/shards", 4, seed=1, bucket_bytes=4000).collect()
+    placed = sharding.number_slots(sharding.write_shards(docs, f"{tmp_path}/shards", 4, seed=1, bucket_bytes=4000)).collect()
     assert Counter((r["doc_id"], r["text"], r["row"]) for r in placed) == Counter((r[0], r[1], r[3]) for r in rows)
     slots, of_id = defaultdict(list), {}
     for r in placed:
