@@ -24,6 +24,7 @@ from loglake.session import checkpointed
 LETTERS = re.compile("[a-zÀ-ÿ]+")
 COMMON = 20
 SHORTEST = 6
+SHORTEST_GRAM = 3
 FLUSH_WORDS = 300_000
 
 
@@ -59,9 +60,9 @@ def variable_grams(words: DataFrame) -> DataFrame:
     ``stop`` is NULL where all grams up to the longest one are common.
     """
     marked = words.select("word", "size", F.concat(F.lit("^"), "word", F.lit("$")).alias("marked"))
-    places = marked.select("*", F.explode(F.expr("sequence(0, size)")).alias("place"))
+    places = marked.select("*", F.explode(F.sequence(F.lit(0), F.col("size") + 2 - SHORTEST_GRAM)).alias("place"))
     longest = F.least(_longest_gram(F.col("size") + 1), F.col("size") + 2 - F.col("place"))
-    grams = places.select("word", "size", "place", F.explode(F.sequence(F.lit(2), longest)).alias("length"), "marked")
+    grams = places.select("word", "size", "place", F.explode(F.sequence(F.lit(SHORTEST_GRAM), longest)).alias("length"), "marked")
     grams = grams.select("word", "size", "place", "length", F.expr("substring(marked, place + 1, length)").alias("gram"))
     common = grams.groupBy("gram").agg(F.count("*").alias("words")).where(F.col("words") > COMMON).select("gram", F.lit(True).alias("common"))
     judged = grams.join(common, "gram", "left")
