@@ -7,12 +7,15 @@ sets.  Similar documents of one size band have fewer differences than there are
 blocks: some block must be equal, and the join on equal blocks finds the pair.
 
 Large sets have more equal blocks than are needed, so ``PROBES`` blocks are joined.
-A pair at the threshold shares about a third of them or more; it has fewer than
-``SHARED`` in common, and is left out, with a chance below one in a million.
+A pair at the threshold shares each with a chance of 0.37 or more, and none of them,
+so that it is missed, with a chance below one in a million.  An exact join uses
+shingles instead: of the quarter of its shingles with the smallest hashes, and one
+more, a set shares at least one with every similar set.
 
 A finer sketch has one parity bit per hash value.  Its Hamming distance is again at
-most the symmetric difference, so pairs further apart than the similarity allows are
-discarded by their sketches, and only the rest are compared shingle by shingle.
+most the symmetric difference.  Documents that meet in a block are compared by these
+sketches on the spot, so only pairs that can be similar become rows.  The rest are
+compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -36,8 +39,11 @@ from loglake.llm.common import (
 )
 from loglake.operators.components import connected_components
 
-PROBES = 40
-SHARED = 2
+PROBES = 36
+
+# A crowded block is split into cells of about so many documents.
+CELL_ROWS = 2000
+PAIRS_AT_ONCE = 100_000
 
 
 def shingle_set(text: str | None, width: int, hashes: RollingHash) -> np.ndarray:
@@ -68,30 +74,24 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def smallest_shingles(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """So many shingles that all sets of the given similarity have one of them in common."""
+    count = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    return mix64(np.sort(mix64(shingles))[:count])
+
+
 def parity_bits(shingles: np.ndarray) -> bytes:
-    """The parity of the shingles at each of 2 to 4 bits per shingle, a power of two in all."""
-    width = max(8, 2 << (len(shingles) - 1).bit_length())
+    """The parity of the shingles at each of 4 to 8 bits per shingle, a power of two in all."""
+    width = max(8, 4 << (len(shingles) - 1).bit_length())
     places = (mix64(~shingles) & np.uint64(width - 1)).astype(np.int64)
     return np.packbits(np.bincount(places, minlength=width).astype(np.uint8) & 1).tobytes()
 
 
-def least_differences(ones: list[bytes], others: list[bytes]) -> np.ndarray:
-    """Lower bounds of the symmetric differences of pairs of sets from their parity bits.
-
-    All sketches of a list have the same length.  The longer ones are folded to
-    the length of the shorter: places that fall together have the XOR of their parities.
-    """
-    width = min(len(ones[0]), len(others[0]))
-    left, right = (
-        np.bitwise_xor.reduce(np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1, width), axis=1)
-        for bits in (ones, others)
-    )
-    return np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
-
-
-def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _sketch(docs: DataFrame, width: int, percent: int, exact: bool) -> DataFrame:
     """(key, size, node, blocks, bits) of every document; equal sets have the same node."""
 
+    keys = smallest_shingles if exact else block_keys
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = RollingHash()
         for batch in small_batches(batches):
@@ -100,7 +100,7 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 shingles = shingle_set(text, width, hashes)
                 sizes.append(len(shingles))
                 nodes.append(int(mix64(shingles).sum(dtype=np.uint64).astype(np.int64)) if len(shingles) else None)
-                blocks.append(block_keys(shingles, percent).tobytes() if len(shingles) else b"")
+                blocks.append(keys(shingles, percent).tobytes() if len(shingles) else b"")
                 bits.append(parity_bits(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -116,21 +116,47 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("key", "text").mapInArrow(run, "key long, size long, node long, blocks array<long>, bits binary")
 
 
+class Sketches:
+    """The sets of a batch, compared pair by pair by size and parity bits."""
+
+    def __init__(self, sizes: np.ndarray, bits: list[bytes]):
+        self.sizes = sizes
+        self.widths = np.array([len(one) for one in bits], np.int64)
+        self.rows = np.zeros(len(bits), np.int64)
+        self.tables = {}
+        for width in np.unique(self.widths).tolist():
+            own = np.flatnonzero(self.widths == width)
+            self.rows[own] = np.arange(len(own))
+            self.tables[width] = np.frombuffer(b"".join(bits[at] for at in own.tolist()), np.uint8).reshape(len(own), width)
+
+    def _folded(self, members: np.ndarray, own: int, width: int) -> np.ndarray:
+        """Places that fall together when a sketch is folded have the XOR of their parities."""
+        rows = self.tables[own][self.rows[members]]
+        rows = rows if own == width else np.bitwise_xor.reduce(rows.reshape(len(rows), -1, width), axis=1)
+        return rows.view(np.uint64) if width % 8 == 0 else rows
+
+    def may_be_similar(self, ones: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
+        """For pairs of members, whether their sketches leave the similarity possible."""
+        apart = np.zeros(len(ones), np.int64)
+        widths = self.widths[ones] * (1 << 32) + self.widths[others]
+        for both in np.unique(widths).tolist():
+            at, (left, right) = np.flatnonzero(widths == both), divmod(both, 1 << 32)
+            width = min(left, right)
+            differ = self._folded(ones[at], left, width) ^ self._folded(others[at], right, width)
+            apart[at] = np.bitwise_count(differ).sum(axis=1, dtype=np.int64)
+        # Sets of n shingles together that differ in d share (n - d) / 2 of a union of (n + d) / 2.
+        return (100 + percent) * apart <= (100 - percent) * (self.sizes[ones] + self.sizes[others])
+
+
 def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose parity bits leave the similarity possible."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1000):
-            ones, others = (np.array(batch[name].to_pylist(), object) for name in ("bits_a", "bits_b"))
-            lengths = np.array([[len(one), len(other)] for one, other in zip(ones, others)])
-            apart = np.zeros(len(ones), np.int64)
-            for pair in np.unique(lengths, axis=0):
-                rows = np.flatnonzero((lengths == pair).all(axis=1))
-                apart[rows] = least_differences(list(ones[rows]), list(others[rows]))
-            # Sets of n shingles together that differ in d share (n - d) / 2 of a union of (n + d) / 2.
-            both = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
-            keep = (100 + percent) * apart <= (100 - percent) * both
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            sizes = np.concatenate([batch["size_a"].to_numpy(), batch["size_b"].to_numpy()])
+            both = Sketches(sizes, batch["bits_a"].to_pylist() + batch["bits_b"].to_pylist())
+            at = np.arange(batch.num_rows)
+            yield batch.select(["a", "b"]).filter(pa.array(both.may_be_similar(at, at + batch.num_rows, percent)))
 
     for end in ("a", "b"):
         side = sketches.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("bits").alias(f"bits_{end}"))
@@ -138,6 +164,59 @@ def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def meeting_pairs(cell: np.ndarray, asks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of all (asking row, other row) of a cell, some at a time; rows are in order of cell and asks."""
+    askers = np.flatnonzero(asks)
+    others = np.flatnonzero(~asks)
+    first = np.searchsorted(cell[others], cell[askers])
+    counts = np.searchsorted(cell[others], cell[askers], "right") - first
+    ends = np.cumsum(counts)
+    begun = 0
+    while begun < len(askers):
+        stop = max(begun + 1, int(np.searchsorted(ends, (ends[begun - 1] if begun else 0) + PAIRS_AT_ONCE, "right")))
+        count = counts[begun:stop]
+        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        yield np.repeat(askers[begun:stop], count), others[np.repeat(first[begun:stop], count) + within]
+        begun = stop
+
+
+def _meet(parts: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents of a block that lie in different parts and may be similar.
+
+    Documents outside the main part of their block ask all others.  The others of
+    a crowded block are dealt out over cells, and those that ask go to every cell.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            batch = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks().to_batches()[0]
+            cells, asks, node, size, part, main = (batch[name].to_numpy(zero_copy_only=False) for name in ("cell", "asks", "node", "size", "part", "main"))
+            cell = np.cumsum(np.diff(cells, prepend=cells[:1]) != 0)
+            members = Sketches(size, batch["bits"].to_pylist())
+            for ones, others in meeting_pairs(cell, asks):
+                near = 100 * np.minimum(size[ones], size[others]) >= percent * np.maximum(size[ones], size[others])
+                once = (part[others] == main[others]) | (node[ones] < node[others])
+                keep = near & once & (part[ones] != part[others])
+                ones, others = ones[keep], others[keep]
+                found = members.may_be_similar(ones, others, percent)
+                ends = node[ones[found]], node[others[found]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
+            # Rows that ask can follow in the next batch.
+            rest = batch.filter(pa.array((cell == cell[-1]) & ~asks))
+
+    sizes = parts.groupBy("block").agg(F.ceil(F.count("*") / CELL_ROWS).alias("cells"))
+    rows = parts.join(sizes, "block").join(sketches.select("node", "bits"), "node")
+    own = F.array(F.struct(F.pmod(F.xxhash64("node"), F.col("cells")).alias("number"), F.lit(False).alias("asks")))
+    every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1), lambda number: F.struct(number.alias("number"), F.lit(True).alias("asks")))
+    placed = F.when(F.col("part") == F.col("main"), own).otherwise(F.concat(own, every))
+    rows = rows.select("block", "node", "size", "part", "main", "bits", F.inline(placed))
+    rows = rows.select(F.xxhash64("block", "number").alias("cell"), "asks", "node", "size", "part", "main", "bits")
+    return rows.repartition("cell").sortWithinPartitions("cell", "asks").mapInArrow(run, "a long, b long").distinct()
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity."""
 
@@ -158,21 +237,42 @@ def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _vote(members: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each node with the leader that it meets in most blocks."""
-    votes = members.select("block", "node").join(leaders, "block").where("leader <> node")
+def _vote(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node with the leader that it meets in most blocks.
+
+    A block is led by the node whose blocks are the most common.
+    """
+    leaders = members.groupBy("block").agg(F.max_by("node", F.struct("score", "node")).alias("leader"))
+    votes = members.join(leaders, "block").where("node <> leader")
     chosen = votes.groupBy("node", "leader").count().groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
     return chosen.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
+def _ask_main_part(parts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node outside the main part of a block with one node inside, another one in each block."""
+    inside = parts.where("part = main").groupBy("block").agg(F.max_by("node", F.xxhash64("block", "node")).alias("other"))
+    asking = parts.where("part <> main").join(inside, "block")
+    return asking.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+def _parted(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of blocks that hold several parts, the components of the links so far, with the main part of each."""
+    roots = connected_components(links).withColumnRenamed("root", "part")
+    parts = members.join(roots, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    per_part = parts.groupBy("block", "part").count()
+    main = per_part.groupBy("block").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
+    return stored(parts.join(main.where("parts > 1").drop("parts"), "block"))
+
+
 def find_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between nodes that connect exactly what the similarity connects.
 
     Copies are one node.  Of all documents with an equal block only those in
-    different components need comparing.  So each one is compared first with the
-    hub of its blocks, the document whose blocks are the most common: the edited
-    copies of a text are often closer to it than to each other.  What is still
-    apart is then compared in all blocks.
+    different components need comparing.  So each one is compared first with a
+    leader of its blocks, the document whose blocks are the most common: the edited
+    copies of a text are often closer to it than to each other.  Those outside the
+    main component of a block are then compared with one of its documents, another
+    in each block, and only what is still apart with all documents of its blocks.
     """
     nodes = sketches.where("node is not null").groupBy("node").agg(
         F.min("key").alias("key"), F.first("size").alias("size"), F.first("blocks").alias("blocks"), F.first("bits").alias("bits")
@@ -184,26 +284,19 @@ def find_links(docs: DataFrame, sketches: DataFrame, width: int, percent: int) -
     texts = stored(docs.join(involved.select("node", "key"), "key").select("node", "text").dropDuplicates(["node"]))
 
     score = members.groupBy("node").agg(F.sum("common").alias("score"))
-    hubs = members.join(score, "node").groupBy("block").agg(F.max_by("node", F.struct("score", "node")).alias("leader"))
-    first = stored(_verify(_close(_vote(members, hubs), involved, percent), texts, width, percent))
-
-    roots = connected_components(first).withColumnRenamed("root", "part")
-    parts = members.drop("common").join(roots, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    per_part = parts.groupBy("block", "part").count()
-    main = per_part.groupBy("block").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
-    parts = stored(parts.join(main.where("parts > 1").drop("parts"), "block"))
-    apart = parts.where("part <> main").select("block", F.col("node").alias("x"), F.col("size").alias("size_x"), F.col("part").alias("part_x"))
-    near = (100 * F.least("size", "size_x") >= percent * F.greatest("size", "size_x")) & (F.col("part") != F.col("part_x"))
-    once = (F.col("part") == F.col("main")) | (F.col("node") < F.col("x"))
-    pairs = parts.join(apart, "block").where(near & once)
-    pairs = pairs.select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b"))
-    pairs = pairs.groupBy("a", "b").count().where(F.col("count") >= SHARED).drop("count")
-    return first.union(_verify(stored(_close(pairs, involved, percent)), texts, width, percent))
+    members = members.drop("common").join(score, "node")
+    first = stored(_verify(_close(_vote(members), involved, percent), texts, width, percent))
+    parts = _parted(members, first)
+    second = stored(_verify(_close(_ask_main_part(parts), involved, percent), texts, width, percent))
+    links = first.union(second)
+    # Blocks that one part fills are done with.
+    parts = _parted(parts.select("block", "node", "size"), links)
+    return links.union(_verify(stored(_meet(parts, involved, percent)), texts, width, percent))
 
 
-def _label(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _label(docs: DataFrame, width: int, percent: int, exact: bool) -> DataFrame:
     """(key, size, root) of every different key; linked documents have the same root, and those without words none."""
-    sketches = stored(_sketch(docs, width, percent))
+    sketches = stored(_sketch(docs, width, percent, exact))
     members = sketches.select("key", "size", "node").dropDuplicates(["key"])
     roots = connected_components(find_links(docs, sketches, width, percent))
     return members.join(roots, "node", "left").select("key", "size", F.coalesce("root", "node").alias("root"))
@@ -215,6 +308,7 @@ def join_similar(
     percent: int = 75,
     id_col: str = "doc_id",
     text_col: str = "text",
+    exact: bool = False,
 ) -> DataFrame:
     """Add n_shingles and component_id, the smallest id that a document reaches by links.
 
@@ -225,12 +319,13 @@ def join_similar(
     its words as one if there are fewer.  Two documents are linked when their sets
     share at least ``percent`` percent of their union.  A text without words is
     linked with nothing; its component is its own id.  Columns named
-    n_shingles or component_id are replaced.
+    n_shingles or component_id are replaced.  ``exact`` misses no link for certain,
+    and moves more data.
     """
     kept = [f"`{field.name}`" for field in other_columns(df, text_col, "n_shingles", "component_id")]
     docs = df.select(F.struct(*kept).alias("row"), F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     docs = docs.withColumn("key", row_key("id", "text"))
-    labels = _label(docs.select("key", "text"), width, percent)
+    labels = _label(docs.select("key", "text"), width, percent, exact)
     rows = docs.drop("text").join(labels, "key")
     smallest = docs.select("key", "id").join(labels, "key").groupBy("root").agg(F.min("id").alias("smallest"))
     rows = rows.join(smallest, "root", "left")
@@ -239,7 +334,7 @@ def join_similar(
 
 
 def keep_one_of_similar(
-    df: DataFrame, width: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text"
+    df: DataFrame, width: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text", exact: bool = False
 ) -> DataFrame:
     """One row of each group of documents that ``join_similar`` links, with all of its columns.
 
@@ -251,7 +346,7 @@ def keep_one_of_similar(
     names = [f"`{name}`" for name in df.columns]
     docs = df.select(F.struct(*names).alias("row"), F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     docs = docs.select("row", "id", "text", row_key("id", "text").alias("key"), row_key("row").alias("copy"))
-    labels = _label(docs.select("key", "text"), width, percent)
+    labels = _label(docs.select("key", "text"), width, percent, exact)
     group = F.coalesce("root", "copy")
     order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "copy")
     first = docs.select("key", "id", "copy").join(labels, "key").groupBy(group).agg(F.min(order).alias("first"))

@@ -171,17 +171,39 @@ def test_similar_documents_match_brute_force(docs, texts):
         assert (row["n_shingles"], row["component_id"]) == (len(sets[number]), expected[number] * 3 + 1)
 
 
-def test_parity_bits_never_exceed_the_symmetric_difference():
+def test_parity_bits_discard_only_sets_that_are_too_different():
     rng = np.random.default_rng(5)
     for size in (1, 2, 7, 100, 1000):
         one = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
-        for kept, added in ((size, 0), (size // 2, 3), (0, 3 * size)):
+        for kept, added in ((size, 0), (size, size // 5), (size - size // 5, 0), (size // 2, 3), (0, 3 * size)):
             other = np.unique(np.append(one[:kept], rng.integers(0, 2**63, added, dtype=np.uint64)))
-            if len(other):
-                bits = [[parity_join.parity_bits(part)] for part in (one, other)]
-                least = parity_join.least_differences(*bits)[0]
-                assert least <= len(np.setxor1d(one, other))
-                assert least > 0 or kept == size or size < 10
+            if not len(other):
+                continue
+            pair = parity_join.Sketches(np.array([len(one), len(other)]), [parity_join.parity_bits(part) for part in (one, other)])
+            similar = 100 * len(np.intersect1d(one, other)) >= 75 * len(np.union1d(one, other))
+            possible = pair.may_be_similar(np.array([0]), np.array([1]), 75)[0]
+            assert possible or not similar
+            assert similar or not possible or size < 100
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_families_of_edited_copies_match_brute_force(spark, monkeypatch, exact):
+    """Most copies are too different from their original and from each other, and some copies have copies."""
+    monkeypatch.setattr(parity_join, "CELL_ROWS", 7)
+    rng = np.random.default_rng(8)
+    texts = [[f"word{at}" for at in range(150)]]
+    for turn in range(120):
+        edited = list(texts[0] if turn < 90 else texts[int(rng.integers(len(texts)))])
+        for at in rng.choice(150, int(rng.integers(4, 12)) if turn < 90 else 3, replace=False):
+            edited[at] = f"edit{turn}"
+        texts.append(edited)
+    sets = [{tuple(words[at : at + 5]) for at in range(146)} for words in texts]
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    rows = [(at, " ".join(words)) for at, words in enumerate(texts)]
+    found = parity_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string"), exact=exact).collect()
+    expected = roots(len(sets), links)
+    assert 20 < len(set(expected)) < 110
+    assert {row["doc_id"]: row["component_id"] for row in found} == dict(enumerate(expected))
 
 
 def test_edited_copies_link_through_their_original(spark):
