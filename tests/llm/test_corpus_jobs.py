@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
 from loglake.llm import queries
 from loglake.sources.tables import read_table
 
@@ -33,3 +35,13 @@ def test_one_row_of_similar_documents_stays_whatever_their_ids(spark, small_dir)
     assert left.columns == docs.columns
     found = sorted((row["doc_id"] or 0, (row["text"] or "")[:2]) for row in left.collect())
     assert found == [(0, ""), (0, "c0"), (1, ""), (2, ""), (7, "a0"), (7, "b0")]
+
+
+def test_pipeline_stages_keep_columns_that_operators_use_for_their_own(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents").limit(30)
+    for name in ("counts", "kept", "n_words", "n_removed", "score", "row"):
+        docs = docs.withColumn(name, F.concat(F.lit(name), "doc_id"))
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.cut_repeated_passages):
+        left = stage(spark, docs, small_dir)
+        assert left.columns == docs.columns
+        assert all(row[name] == f"{name}{row['doc_id']}" for row in left.collect() for name in ("counts", "kept", "n_words", "n_removed", "score", "row"))
