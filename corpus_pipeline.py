@@ -16,10 +16,20 @@ from loglake.session import run_dir
 from loglake.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The documents with names for their further columns that no operator uses for its own."""
+    return docs.select("doc_id", "text", *(F.col(f"`{name}`").alias(f"own_{name}") for name in docs.columns if name not in ("doc_id", "text")))
+
+
+def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of the documents under their names and in their order."""
+    return docs.select(*(name if name in ("doc_id", "text") else F.col(f"`own_{name}`").alias(name) for name in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
-    scored = toxicity.score(docs, queries.toxicity_model(spark, sf_dir), score_col="_toxicity", keep_text=True)
-    return scored.where("_toxicity < 0.5").select(*docs.columns)
+    scored = toxicity.score(_set_aside(docs), queries.toxicity_model(spark, sf_dir), score_col="_toxicity", keep_text=True)
+    return _restored(scored.where("_toxicity < 0.5"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,10 +45,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Only texts that lose words change; n_chars follows the text.
     """
-    cut = repeated_passages.remove_later_passages(docs.withColumn("_whole", F.col("text")), window=50)
+    cut = repeated_passages.remove_later_passages(_set_aside(docs).withColumn("_whole", F.col("text")), window=50)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("_whole"))
-    size = F.when(F.col("n_removed") > 0, F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return cut.withColumn("text", text).withColumn("n_chars", size).select(*docs.columns)
+    size = F.when(F.col("n_removed") > 0, F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("own_n_chars"))
+    return _restored(cut.withColumn("text", text).withColumn("own_n_chars", size), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
