@@ -444,3 +444,25 @@ def normalize_case(logs: DataFrame) -> DataFrame:
 
 def threat_events_only(logs: DataFrame, types=THREAT_TYPES) -> DataFrame:
     return filter_threat_events(logs, types)
+
+
+def dashboard_totals(logs: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Events and distinct sources by day, site, family and event type, with every subtotal.
+
+    A NULL dimension stands for all of its values; missing ones are 'unknown'.
+    Events are counted per source first, so that the subtotals are made from
+    counts and not from events.
+    """
+    devices = lookup.select(F.col("device_name").alias("_name"), "site", F.col("device_type").alias("_family"))
+    rows = logs.select("event_time", F.lower("device_name").alias("_name"), "event_type", "src_ip").join(devices, "_name", "left")
+    unknown = F.lit("unknown")
+    counts = rows.groupBy(
+        F.to_date("event_time").alias("event_date"),
+        F.coalesce("site", unknown).alias("site"),
+        F.coalesce("_family", unknown).alias("device_type"),
+        F.coalesce(F.upper("event_type"), unknown).alias("event_type"),
+        "src_ip",
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return counts.cube("event_date", "site", "device_type", "event_type").agg(
+        F.sum("n").alias("total_events"), F.countDistinct("src_ip").alias("distinct_sources")
+    )

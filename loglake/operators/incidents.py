@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglake.functions.time import seconds_of, whole_seconds
+from loglake.functions.time import ntz, seconds_of, whole_seconds
 from loglake.operators.marts import filter_threat_events
 
 # Failure and recovery event types of each kind of outage.
@@ -155,3 +155,39 @@ def logins_after_failures(logs: DataFrame) -> DataFrame:
     return successes.join(counted, ["src_ip", "event_time"]).select(
         "id", "event_time", "device_name", "src_ip", "failed_logins", "failed_devices"
     )
+
+
+def device_availability(outages: DataFrame, lookup: DataFrame, start: str, end: str) -> DataFrame:
+    """Downtime of every listed device on each day of [start, end), from its outages.
+
+    An outage is split at midnight, and one without an end lasts until ``end``.
+    Time that several outages cover counts once.
+    """
+    day = F.make_dt_interval(days=F.lit(1))
+    days = F.sequence(F.to_date("outage_start"), F.to_date("until"))
+    lasting = outages.withColumn("until", F.coalesce("outage_end", ntz(end)))
+    parts = lasting.select("device_name", "outage_start", "until", F.explode(days).alias("event_date"))
+    midnight = F.col("event_date").cast("timestamp_ntz")
+    parts = parts.select(
+        "device_name",
+        "event_date",
+        (F.to_date("outage_start") == F.col("event_date")).alias("starts"),
+        F.greatest("outage_start", midnight).alias("first"),
+        F.least("until", midnight + day).alias("last"),
+    )
+    # Each part adds what lies behind all parts that began before it.
+    earlier = Window.partitionBy("device_name", "event_date").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.greatest("first", F.max("last").over(earlier))
+    added = F.greatest(F.col("last") - begin, F.make_dt_interval())
+    down = parts.withColumn("added", added).groupBy("device_name", "event_date").agg(
+        F.count_if("starts").alias("started"), whole_seconds(F.sum("added")).alias("down")
+    )
+    listed = lookup.select("device_name", F.explode(F.sequence(F.to_date(ntz(start)), F.date_sub(F.to_date(ntz(end)), 1))).alias("event_date"))
+    down_seconds = F.coalesce("down", F.lit(0)).cast("bigint")
+    return listed.join(down, ["device_name", "event_date"], "left").select(
+        "event_date",
+        "device_name",
+        F.coalesce("started", F.lit(0)).alias("outages_started"),
+        down_seconds.alias("down_seconds"),
+        (1 - down_seconds / 86400).alias("availability"),
+    )

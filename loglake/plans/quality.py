@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.time import hour_floor
@@ -147,3 +147,29 @@ def dead_letter_backlog(letters: DataFrame, ledger: DataFrame) -> DataFrame:
             F.coalesce(F.sum("_failed"), F.lit(0)).cast("bigint").alias("failed_attempts"),
         )
     )
+
+
+# A longest run of letters, marks, digits and underscores that no '=' follows.
+_VALUE_WORD = r"[\p{L}\p{M}\p{N}_]++(?!=)"
+
+
+def payload_shape(payload: str) -> Column:
+    """A payload with 'x' for every word but the keys of key=value tokens, and single spaces."""
+    words = F.regexp_replace(payload, _VALUE_WORD, "x")
+    return F.trim(F.regexp_replace(words, r"[ \t\r\n]+", " "))
+
+
+def refused_payload_shapes(letters: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Refused payloads by shape, with those still waiting for a replay and an example."""
+    replayed = ledger.where(F.col("outcome") == "replayed").select("letter_id", F.lit(True).alias("_done")).dropDuplicates()
+    return (
+        letters.join(replayed, "letter_id", "left")
+        .groupBy("payload_format", payload_shape("payload").alias("shape"))
+        .agg(
+            F.count(F.lit(1)).alias("letters"),
+            F.count_if(F.col("_done").isNull()).alias("waiting"),
+            F.min("stored_at").alias("first_stored"),
+            F.max("stored_at").alias("last_stored"),
+            F.min("payload").alias("example"),
+        )
+    )

@@ -247,6 +247,20 @@ def logins_after_failures(spark, folder):
     return incidents.logins_after_failures(_span(spark, folder))
 
 
+def device_availability_daily(spark, folder):
+    """Downtime and availability of every listed device per day."""
+    outages = incidents.device_outages(_span(spark, folder))
+    return incidents.device_availability(outages, read_table(spark, folder, "device_lookup"), SPAN_START, SPAN_END)
+
+
+def dashboard_totals(spark, folder):
+    """Totals and all subtotals for dashboards, as stored in their mart."""
+    target = run_dir(spark, "dashboard_totals")
+    totals = analytics.dashboard_totals(_span(spark, folder), read_table(spark, folder, "device_lookup"))
+    totals.write.parquet(target)
+    return spark.read.schema(totals.schema).parquet(target)
+
+
 # -- sketches ----------------------------------------------------------------
 
 
@@ -376,6 +390,13 @@ def dead_letter_backlog(spark, folder):
     return report(read_table(spark, folder, "dead_letters"), read_table(spark, folder, "replay_ledger"))
 
 
+def refused_payload_shapes(spark, folder):
+    """Which formats of refused payloads are the most common."""
+    from loglake.plans.quality import refused_payload_shapes as report
+
+    return report(read_table(spark, folder, "dead_letters"), read_table(spark, folder, "replay_ledger"))
+
+
 # -- mart jobs ----------------------------------------------------------------
 
 

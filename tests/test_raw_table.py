@@ -120,3 +120,14 @@ def test_only_line_feeds_end_lines(spark, tmp_path):
     stream = read_line_stream(spark, f"{tmp_path}/lines").writeStream.format("parquet").option("path", f"{tmp_path}/out")
     stream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     assert sorted(r["value"] for r in spark.read.parquet(f"{tmp_path}/out").collect()) == want
+
+
+def test_refused_payloads_are_grouped_by_shape(spark):
+    # Made-up payloads.
+    texts = {" fw-01  DROP src=10.0.0.7": "x-x x src=x.x.x.x", "é̱1_a\t=b\r\n": "x =x", "": "", "a=b=c ==": "a=b=x =="}
+    stored = HOUR
+    rows = [(at, text, "line", stored) for at, text in enumerate([*texts, "sw-2 UP src=1.2.3.4"])]
+    letters = spark.createDataFrame(rows, "letter_id long, payload string, payload_format string, stored_at timestamp")
+    ledger = spark.createDataFrame([(0, "replayed"), (0, "replayed"), (1, "failed")], "letter_id long, outcome string")
+    found = {r["shape"]: (r["letters"], r["waiting"]) for r in quality.refused_payload_shapes(letters, ledger).collect()}
+    assert found == {shape: (2, 1) if "src" in shape else (1, 1) for shape in texts.values()}
