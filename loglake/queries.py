@@ -232,6 +232,11 @@ def threat_topology(spark, folder):
     return topology.threat_topology(_span(spark, folder))
 
 
+def isolation_ranges(spark, folder):
+    """Address ranges that concentrate threat events, with the traffic that blocking them would cut off."""
+    return topology.isolation_ranges(_span(spark, folder))
+
+
 def threat_episodes(spark, folder):
     """Attacks per source, separated by half an hour of quiet."""
     return incidents.threat_episodes(_span(spark, folder))

@@ -95,3 +95,34 @@ def test_failures_count_up_to_an_hour_later(spark):
     rows += [(61, "x", login, "s"), (90, "y", login, "s"), (91, "y", login, "s"), (10, "y", login, "t"), (60, "b", fail, "s")]
     found = {r["id"]: (r["failed_logins"], r["failed_devices"]) for r in incidents.logins_after_failures(events(spark, rows)).collect()}
     assert found == {4: (3, 1), 5: (2, 1), 6: (2, 1), 7: (1, 1)}
+
+
+def test_isolation_ranges_of_the_stored_events(spark):
+    threats = ("DROP", "PORT_SCAN", "DDOS_DETECTED", "LOGIN_FAIL")
+    for scale in ("sf0.001", "odd"):
+        rows = read_table(spark, data_dir(scale), "network_logs").where("event_time >= '2026-02-26' and event_time < '2026-03-05'")
+        bad, other = Counter(), Counter()
+        for address, kind in rows.select("src_ip", "event_type").collect():
+            parts = (address or "").split(".")
+            if len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts):
+                number = int.from_bytes(bytes(map(int, parts)))
+                (bad if (kind or "").upper() in threats else other)[number] += 1
+        left, want = Counter(bad), {}
+        for length in range(32, 7, -1):
+            sums = Counter()
+            for number, n in left.items():
+                sums[number >> (32 - length)] += n
+            for prefix, own in sums.items():
+                if own * 100 >= bad.total():
+                    inside = [sum(n for number, n in all_.items() if number >> (32 - length) == prefix) for all_ in (bad, other)]
+                    name = ".".join(map(str, (prefix << (32 - length)).to_bytes(4))) + f"/{length}"
+                    want[name] = (own, *inside)
+                    left = Counter({number: n for number, n in left.items() if number >> (32 - length) != prefix})
+        found = {r["address_range"]: (r["own_events"], r["threat_events"], r["other_events"]) for r in q.isolation_ranges(spark, data_dir(scale)).collect()}
+        assert found == want and want
+
+
+def test_no_threats_give_no_ranges(spark):
+    from loglake.operators.topology import isolation_ranges
+
+    assert isolation_ranges(events(spark, [(0, "a", "ALLOW", "10.0.0.1")])).count() == 0
