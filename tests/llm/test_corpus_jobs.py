@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
+import os
+
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 from loglake.llm import queries
 from loglake.sources.tables import read_table
 
 
+@pytest.fixture(scope="module")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 def test_held_out_toxicity_is_mostly_right(spark, mid_dir):
     scored = queries.document_toxicity(spark, mid_dir).where("held_out")
     labelled = scored.join(read_table(spark, mid_dir, "labels"), "doc_id").select("predicted", "toxic").collect()
     assert sum(row["predicted"] == row["toxic"] for row in labelled) >= 0.95 * len(labelled) > 0
 
 
+def test_toxic_texts_of_every_language_are_caught(spark, large_dir):
+    scored = queries.document_toxicity(spark, large_dir).where("held_out")
+    labelled = scored.join(read_table(spark, large_dir, "labels"), "doc_id").join(read_table(spark, large_dir, "documents"), "doc_id")
+    rates = labelled.groupBy("lang", "toxic").agg(F.avg("predicted").alias("rate")).collect()
+    caught = {row["lang"]: row["rate"] for row in rates if row["toxic"] == 1}
+    assert set(caught) == {"en", "de", "fr", "es"} and min(caught.values()) >= 0.8
+    assert max(row["rate"] for row in rates if row["toxic"] == 0) <= 0.05
+
+
 def test_pipeline_stages_keep_the_document_columns(spark, small_dir):
     docs = read_table(spark, small_dir, "documents")
     left = docs

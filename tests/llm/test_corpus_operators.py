@@ -345,3 +345,43 @@ def test_toxicity_depends_on_the_clause_and_learns_words(spark):
     scores = [row["score"] for row in sorted(scored, key=lambda row: row["doc_id"])]
     assert min(scores[:2]) > 0.5 > max(scores[2:])
     assert toxicity.train(labelled.drop("toxic"), labelled.drop("text").limit(0)).bias == toxicity.BIAS
+
+
+@pytest.mark.parametrize(
+    "aimed, plain, denied, quoted, threat",
+    [
+        # Made-up sentences, one line each for English, German, French and Spanish.
+        ("you are an idiot", "an idiot", "you are no idiot", "he said you are an idiot", "I will hurt you"),
+        ("du bist ein Trottel", "ein Trottel", "du bist kein Trottel", "sie sagte du bist ein Trottel", "ich werde dich verletzen"),
+        ("tu es un crétin", "un crétin", "tu n'es pas un crétin", "elle écrit que tu es un crétin", "je vais te frapper"),
+        ("tú eres un imbécil", "un imbécil", "tú nunca eres un imbécil", "dijo que tú eres un imbécil", "te voy a golpear"),
+    ],
+)
+def test_clauses_change_what_a_hostile_word_counts(aimed, plain, denied, quoted, threat):
+    lexer, grammar = toxicity.Lexer(frozenset(), frozenset()), toxicity.build_grammar()
+    names = list(toxicity.WEIGHTS)
+    for text, symbol in ((aimed, "a"), (plain, "i"), (denied, "d"), (quoted, "q"), (threat, "A")):
+        counts = dict(zip(names, toxicity.count_symbols(lexer(text), grammar)))
+        assert counts[symbol] == 1 and sum(counts.values()) - counts["h"] == 1, text
+    model = toxicity.Model(frozenset(), frozenset(), tuple(toxicity.WEIGHTS.values()), toxicity.BIAS)
+    scores = [model.score(np.array(toxicity.count_symbols(lexer(text), grammar))) for text in (aimed, plain, threat, denied, quoted, "")]
+    assert scores[0] > scores[1] > scores[2] > scores[3] == scores[4] > scores[5]
+
+
+def test_doubtful_words_count_only_near_each_other():
+    far = "o" * toxicity.NEARBY
+    assert toxicity.settle_doubts("?oo?o") == "iooio"
+    assert toxicity.settle_doubts("i?|o") == "ii|o"
+    assert toxicity.settle_doubts(f"?{far}?{far}i") == f"o{far}o{far}i"
+    assert toxicity.settle_doubts("?") == "o" and toxicity.settle_doubts("") == ""
+
+
+def test_toxicity_keeps_further_columns_and_gives_every_row_a_score(spark):
+    model = toxicity.Model(frozenset({"=grolf"}), frozenset(), tuple(toxicity.WEIGHTS.values()), toxicity.BIAS)
+    rows = [(1, "grolf, you grolf", "x", 1.0), (1, "grolf, you grolf", "x", 1.0), (None, None, None, None), (2, "ä " * 1_000_000, "y", 2.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, counts string, Score double")
+    scored = toxicity.score(docs, model)
+    assert scored.columns == ["doc_id", "counts", "score"]
+    found = sorted((row["doc_id"] or 0, row["counts"], row["score"] > 0.5) for row in scored.collect())
+    assert found == [(0, None, False), (1, "x", True), (1, "x", True), (2, "y", False)]
+    assert toxicity.score(docs.limit(0), model).count() == 0
