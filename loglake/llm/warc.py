@@ -57,8 +57,20 @@ def compress_member(record: bytes) -> bytes:
     return member if member[-1] == 0 else member + compress_member(b"")
 
 
+def find_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """(page_id, digest, first_id) of the pages whose payload one with a smaller id has.
+
+    Only ids and digests move, and each page is found again by both, so that the
+    copies of a frequent page spread over all tasks.
+    """
+    ids = pages.where(F.octet_length("html") >= min_revisit_bytes).groupBy("page_id", "digest").agg(F.count("*").alias("copies"))
+    firsts = ids.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
+    firsts = firsts.where("first_id < last_id").drop("last_id")
+    return ids.join(firsts, "digest").where("page_id > first_id").select("page_id", "digest", "first_id")
+
+
 def write_archives(
-    pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: str = "2026-01-01T00:00:00Z", per_file: int = 2000
+    pages: DataFrame, path: str, min_revisit_bytes: int = 0, date: str = "2026-01-01T00:00:00Z", file_bytes: int = 1 << 26
 ) -> None:
     """Write a record per row of (page_id, url, html) under ``path``.
 
@@ -66,27 +78,30 @@ def write_archives(
     with the smallest page_id is a response and the others revisit it; rows that
     repeat this page_id, or have none, are responses too.  A null html is an
     empty payload; a null url is left out.  The files are valid ``.warc.gz``
-    archives of at most ``per_file`` records, in any store that Spark can write.
+    archives in any store that Spark can write.  Each ends with the record that
+    takes it to ``file_bytes`` bytes; a task's next file goes to the next volume.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("html"), F.sha2(payload, 256).alias("digest"))
-    firsts = rows.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
-    firsts = firsts.where("copies > 1").select("digest", "first_id")
-    repeats = (F.col("page_id") > F.col("first_id")) & (F.octet_length("html") >= min_revisit_bytes)
-    rows = rows.join(firsts, "digest", "left").select("page_id", "url", "html", F.when(repeats, F.col("first_id")))
+    rows = rows.join(find_revisits(rows, min_revisit_bytes), ["page_id", "digest"], "left").select("page_id", "url", "html", "first_id")
 
     def convert():
+        written = 0
+
         def function(batch: pa.RecordBatch) -> pa.RecordBatch:
-            records = []
+            nonlocal written
+            records, volumes = [], []
             for page_id, url, html, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
                 member = compress_member(build_record(page_id, url, html.encode(), refers_to, date))
                 records.append(member[:-1])  # the writer's line separator is the missing 0
-            return pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
+                volumes.append(written // file_bytes)
+                written += len(member)
+            return pa.RecordBatch.from_arrays([pa.array(records, pa.binary()), pa.array(volumes, pa.int64())], ["record", "volume"])
 
         return function
 
-    members = map_batches(rows, convert, "record binary").select(F.col("record").cast("string"))
-    members.write.option("lineSep", "\0").option("maxRecordsPerFile", per_file).option("compression", "none").text(path)
+    members = map_batches(rows, convert, "record binary, volume long").select(F.col("record").cast("string"), "volume")
+    members.write.partitionBy("volume").option("lineSep", "\0").option("compression", "none").text(path)
 
 
 def read_members(chunks: Iterator[bytes]) -> Iterator[bytes]:

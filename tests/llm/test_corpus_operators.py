@@ -279,7 +279,8 @@ def test_archives_return_every_page(spark):
     pages = [(3, "http://a/1", "<p>ä</p>"), (1, None, "<p>ä</p>"), (2, "http://a/3", None), (9, "u", ""), (5, "u", "x" * 200_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     path = run_dir(spark, "warc-test")
-    warc.write_archives(frame, path, per_file=2)
+    warc.write_archives(frame.coalesce(1), path, file_bytes=300)
+    assert spark.read.format("binaryFile").load(path).select("volume").distinct().count() > 1
     rows = {row["page_id"]: row for row in warc.read_archives(spark, path).collect()}
     assert {key: row["refers_to"] for key, row in rows.items()} == {1: None, 2: None, 3: 1, 5: None, 9: 2}
     for page_id, url, html in pages:
@@ -289,6 +290,17 @@ def test_archives_return_every_page(spark):
         assert row["payload"] is None if row["refers_to"] else bytes(row["payload"]) == payload
 
 
+def test_only_large_repeated_pages_are_revisits(spark):
+    pages = [(4, "u", "long page"), (2, "u", "long page"), (2, "u", "long page"), (None, "u", "long page"), (5, "u", "ab"), (6, "u", "ab")]
+    path = run_dir(spark, "warc-test")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path, min_revisit_bytes=3)
+    found = [(row["page_id"] or 0, row["refers_to"]) for row in warc.read_archives(spark, path).collect()]
+    assert sorted(found, key=str) == [(0, None), (2, None), (2, None), (4, 2), (5, None), (6, None)]
+    empty = run_dir(spark, "warc-test")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), empty)
+    assert warc.read_archives(spark, empty).count() == 0
+
+
 def test_members_end_in_zero_and_damage_is_found():
     record = warc.build_record(1, "u", b"text", None, "2026-01-01T00:00:00Z")
     large = warc.compress_member(b"a" * (1 << 24))
