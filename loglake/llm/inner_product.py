@@ -57,8 +57,9 @@ def top_inner_products(
     """The k other vectors with the highest inner product for every query.
 
     Both tables have vec_id and embedding; components become
-    ``floor(scale * x)`` and must then fit in 32 bits.  Ties go to the smaller vec_id.  Rows whose
-    vec_id or vector is null, or whose vector holds null or non-finite
+    ``floor(scale * x)``.  A vector whose squares then sum up to 2**62 or more is
+    an error, since scores could leave 64 bits.  Ties go to the smaller vec_id.
+    Rows whose vec_id or vector is null, or whose vector holds null or non-finite
     components, take no part; a vector shorter than another counts as ending in
     zeros.  Rows with the query's vec_id are never its results.  All queries
     meet all rows, in blocks of bounded size spread over the cluster.
@@ -66,7 +67,11 @@ def top_inner_products(
 
     def weighted(df: DataFrame) -> DataFrame:
         weights = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
-        return df.where(finite("embedding") & F.col("vec_id").isNotNull()).select("vec_id", weights.alias("weights"))
+        sound = df.where(finite("embedding") & F.col("vec_id").isNotNull()).select("vec_id", weights.alias("weights"))
+        # No inner product, nor a part of it, exceeds the largest sum of squares.
+        squares = F.aggregate("weights", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+        refused = F.raise_error(F.concat(F.lit("components too large for exact scores: vec_id "), "vec_id")).cast("array<bigint>")
+        return sound.withColumn("weights", F.when(squares < 2.0**62, F.col("weights")).otherwise(refused))
 
     rows, asked = weighted(vectors), weighted(queries)
     row_blocks = 1 + rows.count() // block_rows

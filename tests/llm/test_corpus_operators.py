@@ -275,6 +275,15 @@ def test_top_products_match_brute_force(spark):
     assert inner_product.top_inner_products(vectors.limit(0), vectors, 4).count() == 0
 
 
+def test_products_of_large_components_are_exact_or_refused(spark):
+    rows = [(1, [1_000_000.5, -3.0]), (2, [999_999.0, 1_000_000.0]), (3, [1.0, 1e9])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = inner_product.top_inner_products(vectors.where("vec_id < 3"), vectors.where("vec_id = 1"), 4).collect()
+    assert [row["score"] for row in found] == [1_024_000_512 * 1_023_998_976 - 3072 * 1_024_000_000]
+    with pytest.raises(Exception, match="components too large"):
+        inner_product.top_inner_products(vectors, vectors, 4).collect()
+
+
 def test_archives_return_every_page(spark):
     pages = [(3, "http://a/1", "<p>ä</p>"), (1, None, "<p>ä</p>"), (2, "http://a/3", None), (9, "u", ""), (5, "u", "x" * 200_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
