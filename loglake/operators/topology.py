@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loglake.functions.devices import THREAT_TYPES
 from loglake.operators.components import connected_components
 from loglake.operators.marts import filter_threat_events
+from loglake.operators.partitioning import join_per_key
 from loglake.session import checkpointed
 
 _PART = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
@@ -37,9 +38,9 @@ def threat_topology(logs: DataFrame) -> DataFrame:
         F.sum("events").alias("threat_events")
     )
     roots = connected_components(pairs).withColumnRenamed("node", "address")
-    grouped = addresses.join(roots, "address", "left").withColumn("group_id", F.coalesce("root", "address"))
+    grouped = checkpointed(addresses.join(roots, "address", "left").withColumn("group_id", F.coalesce("root", "address")))
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return grouped.join(sizes, "group_id").select("address", "group_id", "group_size", "threat_events")
+    return join_per_key(grouped, sizes, "group_id", "group_size").select("address", "group_id", "group_size", "threat_events")
 
 
 def _number(address: str) -> Column:

@@ -7,9 +7,11 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from loglake import queries as q
-from loglake.operators import incidents
+from loglake.operators import incidents, partitioning
+from loglake.operators.components import connected_components
 from loglake.operators.topology import threat_topology
 from loglake.sources.tables import read_table
 
@@ -126,3 +128,14 @@ def test_no_threats_give_no_ranges(spark):
     from loglake.operators.topology import isolation_ranges
 
     assert isolation_ranges(events(spark, [(0, "a", "ALLOW", "10.0.0.1")])).count() == 0
+
+
+def test_links_of_a_hub_are_not_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "FREQUENT", 50)
+    links = spark.range(1, 401, 1, 4).selectExpr("if(id % 100 = 0, id, 0) as a", "id + 1000 as b")
+    counts = links.groupBy("a").agg(F.count("*").alias("n"))
+    joined = partitioning.join_per_key(links, counts, "a", "n")
+    assert Counter(tuple(row) for row in joined.select("a", "n").collect()) == {(0, 396): 396, **{(a, 1): 1 for a in (100, 200, 300, 400)}}
+    assert joined.where("a = 0").select(F.spark_partition_id()).distinct().count() >= 4
+    roots = dict(connected_components(links).collect())
+    assert len(roots) == 405 and Counter(roots.values()) == {0: 397, 100: 2, 200: 2, 300: 2, 400: 2}
