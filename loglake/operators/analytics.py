@@ -446,12 +446,17 @@ def threat_events_only(logs: DataFrame, types=THREAT_TYPES) -> DataFrame:
     return filter_threat_events(logs, types)
 
 
+# Counts that one task turns into all of their subtotals.
+COUNTS_PER_TASK = 50_000
+
+
 def dashboard_totals(logs: DataFrame, lookup: DataFrame) -> DataFrame:
     """Events and distinct sources by day, site, family and event type, with every subtotal.
 
     A NULL dimension stands for all of its values; missing ones are 'unknown'.
-    Events are counted per source first, so that the subtotals are made from
-    counts and not from events.
+    Events are counted per source first, and all counts of a source come to one
+    task.  There each subtotal sees the source once, so only finished counts of
+    sources move again.
     """
     devices = lookup.select(F.col("device_name").alias("_name"), "site", F.col("device_type").alias("_family"))
     rows = logs.select("event_time", F.lower("device_name").alias("_name"), "event_type", "src_ip").join(devices, "_name", "left")
@@ -463,6 +468,13 @@ def dashboard_totals(logs: DataFrame, lookup: DataFrame) -> DataFrame:
         F.coalesce(F.upper("event_type"), unknown).alias("event_type"),
         "src_ip",
     ).agg(F.count(F.lit(1)).alias("n"))
-    return counts.cube("event_date", "site", "device_type", "event_type").agg(
-        F.sum("n").alias("total_events"), F.countDistinct("src_ip").alias("distinct_sources")
-    )
+    counts = checkpointed(counts)
+    by_source = counts.repartition(counts.sparkSession.sparkContext.defaultParallelism + counts.count() // COUNTS_PER_TASK, "src_ip")
+    names = ["event_date", "site", "device_type", "event_type"]
+    # Each bit of a grouping's number leaves out one dimension.
+    levels = by_source.withColumn("grouping", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(names) - 1))))
+    kept = [F.when(F.col("grouping").bitwiseAND(1 << bit) == 0, F.col(name)).alias(name) for bit, name in enumerate(names)]
+    per_source = levels.select("grouping", *kept, "src_ip", "n").groupBy("grouping", *names, "src_ip").agg(F.sum("n").alias("n"))
+    return per_source.groupBy("grouping", *names).agg(
+        F.sum("n").alias("total_events"), F.count("src_ip").alias("distinct_sources")
+    ).drop("grouping")

@@ -10,7 +10,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from loglake import queries as q
-from loglake.operators import incidents, partitioning
+from loglake.operators import analytics, incidents, partitioning
 from loglake.operators.components import connected_components
 from loglake.operators.topology import threat_topology
 from loglake.sources.tables import read_table
@@ -139,3 +139,15 @@ def test_links_of_a_hub_are_not_gathered_in_one_task(spark, monkeypatch):
     assert joined.where("a = 0").select(F.spark_partition_id()).distinct().count() >= 4
     roots = dict(connected_components(links).collect())
     assert len(roots) == 405 and Counter(roots.values()) == {0: 397, 100: 2, 200: 2, 300: 2, 400: 2}
+
+
+def test_subtotals_are_spread_by_source(spark, monkeypatch):
+    monkeypatch.setattr(analytics, "COUNTS_PER_TASK", 2)
+    sources = ["10.0.0.1", "10.0.0.1", "10.0.0.2", None]
+    logs = events(spark, [(at, "AP-1", kind, source) for at, kind in enumerate(("drop", "DENY")) for source in sources])
+    lookup = spark.createDataFrame([("ap-1", None, "wireless")], "device_name string, site string, device_type string")
+    totals = analytics.dashboard_totals(logs, lookup)
+    # The subtotals of a row are made after the last move by source, so only counts of sources move again.
+    assert "Expand" not in totals._jdf.queryExecution().executedPlan().toString()
+    found = Counter((r["event_type"], r["total_events"], r["distinct_sources"]) for r in totals.collect())
+    assert found == {(None, 8, 2): 8, ("DROP", 4, 2): 8, ("DENY", 4, 2): 8}
