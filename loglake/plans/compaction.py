@@ -22,6 +22,11 @@ def describe_dates(table: DataFrame) -> DataFrame:
     )
 
 
+def in_few_parts(rows: DataFrame, parts: int) -> DataFrame:
+    """Stored rows in ``parts`` partitions at most, each made of whole files, so nothing is shuffled."""
+    return rows.coalesce(parts).sortWithinPartitions("load_id", "event_time")
+
+
 def compact_raw(spark: SparkSession, target: str, dates: list[str] | None = None,
                 rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite each date of the raw table that has more files than its rows need; no event changes.
@@ -41,11 +46,14 @@ def compact_raw(spark: SparkSession, target: str, dates: list[str] | None = None
     if crowded:
         chosen = table.where(F.col("event_date").isin([F.lit(day) for day in crowded]))
         copy = run_dir(spark, "compaction")
-        write_partitions(chosen, copy, ["event_date"])
-        write_partitions(spark.read.parquet(copy).select("load_id", "event_date").distinct(), merged_loads_path(target), ["event_date"])
+
+        # A file holds rows of one date only, so both steps join whole files and shuffle nothing.
+        def copy_rows(day) -> None:
+            rows = chosen.where(F.col("event_date") == F.lit(day)).drop("event_date")
+            rows.coalesce(crowded[day]).write.parquet(f"{copy}/event_date={day}")
 
         def put_in_place(day) -> None:
-            rows = spark.read.parquet(f"{copy}/event_date={day}").repartition(crowded[day]).sortWithinPartitions("load_id", "event_time")
+            rows = in_few_parts(spark.read.parquet(f"{copy}/event_date={day}"), crowded[day])
             writer = rows.withColumn("part", F.lit(MERGED_PART).cast("bigint")).write.mode("overwrite")
             try:
                 writer.option("partitionOverwriteMode", "static").partitionBy("part").parquet(f"{target}/event_date={day}")
@@ -53,6 +61,9 @@ def compact_raw(spark: SparkSession, target: str, dates: list[str] | None = None
                 raise RuntimeError(f"{day} was not replaced; its rows are in {copy}/event_date={day}") from failure
 
         with ThreadPoolExecutor(4) as pool:
+            list(pool.map(copy_rows, crowded))
+            merged = spark.read.parquet(copy).select("load_id", "event_date").distinct()
+            write_partitions(merged, merged_loads_path(target), ["event_date"])
             list(pool.map(put_in_place, crowded))
     after = describe_dates(read_raw_table(spark, target)).select("event_date", "row_count", "loads", F.col("files").alias("files_after"))
     return before.select("event_date", F.col("files").alias("files_before")).join(after, "event_date").select(

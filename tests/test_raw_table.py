@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loglake import queries as q
 from loglake.operators.ids import LOAD_ID_SHIFT, MAX_LOAD_ID, stamp_ids
 from loglake.plans import ingest, quality, refresh
-from loglake.plans.compaction import compact_raw
+from loglake.plans.compaction import compact_raw, in_few_parts
 from loglake.plans.storage import append_raw
 from loglake.schemas import REPLAY_LEDGER
 from loglake.sources.tables import read_log_lines, read_raw_table, read_table
@@ -31,6 +31,14 @@ def test_compacted_table_holds_the_same_rows_in_few_files(spark):
     assert all(r["files_after"] == 1 and r["files_before"] >= r["loads"] for r in report.values())
 
 
+def test_compaction_shuffles_no_events(spark, tmp_path):
+    rows = spark.range(0, 60, 1, 6).selectExpr("id", "id % 3 as load_id", "timestamp_seconds(id) as event_time")
+    rows.write.parquet(f"{tmp_path}/rows")
+    merged = in_few_parts(spark.read.parquet(f"{tmp_path}/rows"), 2)
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert merged.rdd.getNumPartitions() <= 2 and merged.count() == 60
+
+
 def test_a_load_is_replaced_alone_before_and_after_compaction(spark, tmp_path):
     target = f"{tmp_path}/raw"
 
